@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.plans import campaigns, cleaning, matching, roas
+from touchledger.plans import campaigns, cleaning, jobs_history, matching, reports, roas
 from touchledger.sources import Sources
 
 # Run date of the pinned reports: months before December 2024 are closed.
@@ -147,3 +147,129 @@ def campaign_naming_violations(spark: SparkSession, source_dir: str) -> DataFram
     return campaigns.campaign_naming_violations(
         s.read("keyword_metrics"), s.read("keyword_conversions"), s.read("ad_conversions")
     )
+
+
+# ---------------------------------------------------------------- ROAS reports
+
+
+def _roas(s: Sources) -> DataFrame:
+    return roas.paid_search_roas(
+        _jobs(s), _calls(s), _forms(s), s.read("keyword_metrics"), s.read("keyword_conversions"), s.read("business_units")
+    )
+
+
+def _facts(s: Sources) -> DataFrame:
+    return roas.keyword_facts(s.read("keyword_metrics"), s.read("keyword_conversions"))
+
+
+def _current(s: Sources) -> DataFrame:
+    return jobs_history.current_jobs(s.read("raw_jobs"), s.read("business_units"))
+
+
+def roas_by_campaign_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.roas_by_campaign_month(_roas(_src(spark, source_dir)))
+
+
+def roas_by_geography_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.roas_by_geography_month(_roas(_src(spark, source_dir)))
+
+
+def roas_by_keyword(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.roas_by_keyword(_roas(_src(spark, source_dir)))
+
+
+def cost_per_booked_job_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cost_per_booked_job_by_campaign(_roas(_src(spark, source_dir)))
+
+
+def wasted_spend_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.wasted_spend_keywords(_roas(_src(spark, source_dir)))
+
+
+def top_keywords_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_keywords_by_revenue(_roas(_src(spark, source_dir)))
+
+
+def platform_vs_attributed_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.platform_vs_attributed_conversions(_roas(_src(spark, source_dir)))
+
+
+def keyword_spend_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.keyword_spend_daily(_facts(_src(spark, source_dir)))
+
+
+def keyword_match_type_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return reports.keyword_match_type_performance(_facts(s), _roas(s))
+
+
+def lookback_window_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return reports.lookback_window_sensitivity(_jobs(s), _calls(s), _forms(s), s.read("business_units"))
+
+
+def touch_to_job_lag_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return reports.touch_to_job_lag_histogram(_jobs(s), _calls(s), _forms(s), s.read("business_units"))
+
+
+def cross_channel_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return reports.cross_channel_jobs(_jobs(s), _calls(s), _forms(s), s.read("business_units"))
+
+
+def orphan_paid_touches(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return reports.orphan_paid_touches(_jobs(s), _calls(s), _forms(s))
+
+
+def unattributed_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return reports.unattributed_jobs(_jobs(s), _calls(s), _forms(s), s.read("business_units"))
+
+
+def spend_response_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.spend_response_curve(reports.roas_by_campaign_month(_roas(_src(spark, source_dir))))
+
+
+def tracking_number_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return reports.tracking_number_performance(_calls(s), _jobs(s))
+
+
+def zip_code_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return reports.zip_code_revenue(_current(s), _roas(s))
+
+
+def daily_marketing_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return reports.daily_marketing_dashboard(_facts(s), _calls(s), _forms(s), _current(s), _roas(s))
+
+
+# ---------------------------------------------------------------- job history
+
+
+def current_jobs_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _current(_src(spark, source_dir))
+
+
+def customer_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs_history.customer_lifetime_revenue(_current(_src(spark, source_dir)))
+
+
+def new_vs_returning_customers_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs_history.new_vs_returning_customers_month(_current(_src(spark, source_dir)))
+
+
+def jobs_revenue_by_business_unit_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs_history.jobs_revenue_by_business_unit_month(_current(_src(spark, source_dir)))
+
+
+def approx_revenue_quantiles_by_business_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs_history.approx_revenue_quantiles_by_business_unit(_current(_src(spark, source_dir)))
+
+
+def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return jobs_history.monthly_revenue_restatement(s.read("raw_jobs"), s.read("business_units"))

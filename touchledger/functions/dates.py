@@ -35,7 +35,7 @@ def parse_job_date(col) -> Column:
 
 
 def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+    return F.regexp_extract(text, pattern, idx).try_cast("int")
 
 
 def parse_call_datetime(col) -> Column:

@@ -1,17 +1,19 @@
 """Equal split of revenue over the touches credited with it.
 
 Touches are counted per group of identical job rows (NULLs equal), and each
-touch gets ``revenue / touches``.  The count is a grouped aggregate joined back
-to the rows rather than a window: a window puts a whole group in one task,
-while a partial aggregate combines map-side and the join back can be split by
-adaptive skew handling when one job collects a huge number of touches.
+touch gets ``revenue / touches``.  The count is a window over the group
+keys: one shuffle of the pairs, with no second pass over the join that
+produced them.  Every group key includes the job id and completion date, so
+a group holds one job's touches from one lookback window; the window
+operator buffers a group with spilling, so even a job with an unusual
+number of touches completes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.money import MEASURE
@@ -19,11 +21,7 @@ from touchledger.functions.money import MEASURE
 
 def count_touches(df: DataFrame, keys: Sequence[str], out: str = "touches") -> DataFrame:
     """Append the number of rows sharing ``keys`` (NULL keys group together)."""
-    p = "__grp_"
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-    counts = counts.select(*[F.col(k).alias(p + k) for k in keys], out)
-    cond = [df[k].eqNullSafe(counts[p + k]) for k in keys]
-    return df.join(counts, cond, "inner").select(*[df[c] for c in df.columns], counts[out])
+    return df.withColumn(out, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
 
 
 def allocate_revenue(

@@ -1,9 +1,12 @@
 """Left joins of facts to small reference tables.
 
 Reference tables (business units, channel mappings, accounts, tactics) are
-broadcast only after their row count has been checked against a bound; a
-table over the bound is joined with an ordinary shuffle join instead, so a
-mapping that unexpectedly grows never ends up copied to every executor.
+read straight from their files, so the planner knows their size: Catalyst
+broadcasts a side only while its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks
+with runtime sizes), and falls back to a sort-merge join beyond it.  Tables
+derived from the facts, whose size the planner cannot know in advance, go
+through :func:`sized_broadcast`, which counts them against a row bound first.
 Repeated keys in a reference table multiply fact rows, as a SQL left join does.
 """
 
@@ -52,7 +55,6 @@ def lookup_join(
     rename = dict(columns) if isinstance(columns, dict) else {c: c for c in columns}
     p = "__dim_"
     d = _prefixed(dim.select(*{r for _, r in pairs}, *rename.keys()), p)
-    d = sized_broadcast(d)
     cond = [facts[f] == d[p + r] for f, r in pairs]
     joined = facts.join(d, cond, how)
     kept = [c for c in facts.columns if c not in rename.values()]
@@ -90,12 +92,10 @@ def call_channel_lookup(
     if keys is None:
         keys = calls.select(number_col, source_col)
     keys = keys.toDF("k_number", "k_source").distinct()
-    m = sized_broadcast(
-        mapping.select(
-            phone_digits("number_dialed").alias("m_number"),
-            F.col("callrail_campaign").alias("m_source"),
-            *[F.col(c).alias("m_" + c) for c in CALL_CHANNEL_COLUMNS],
-        )
+    m = mapping.select(
+        phone_digits("number_dialed").alias("m_number"),
+        F.col("callrail_campaign").alias("m_source"),
+        *[F.col(c).alias("m_" + c) for c in CALL_CHANNEL_COLUMNS],
     )
     by_number = keys.join(m, keys.k_number == m.m_number)
     by_source = keys.join(
@@ -122,7 +122,7 @@ def form_source_lookup(forms: DataFrame, mapping: DataFrame, source_col: str = "
     output keeps the mapping's own spelling of ``source``.
     """
     p = "__fm_"
-    m = sized_broadcast(_prefixed(mapping.select(*FORM_SOURCE_COLUMNS), p))
+    m = _prefixed(mapping.select(*FORM_SOURCE_COLUMNS), p)
     joined = forms.join(m, F.lower(forms[source_col]) == F.lower(m[p + "source"]), "left")
     kept = [c for c in forms.columns if c not in FORM_SOURCE_COLUMNS]
     return joined.select(*[forms[c] for c in kept], *[m[p + c].alias(c) for c in FORM_SOURCE_COLUMNS])

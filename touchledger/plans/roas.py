@@ -168,9 +168,10 @@ def keyword_facts_dedup(
 # ---------------------------------------------------------------- revenue side
 
 
-def paid_calls(calls_clean: DataFrame, media: str = PAID_SEARCH) -> DataFrame:
-    """Paid-search calls as touches with prefixed column names."""
-    return filter_media(calls_clean, media).select(
+def paid_calls(calls_clean: DataFrame, media: str | None = PAID_SEARCH, extra: Sequence[str] = ()) -> DataFrame:
+    """Calls of one media (all calls when ``media`` is None) as touches with prefixed names."""
+    calls = calls_clean if media is None else filter_media(calls_clean, media)
+    return calls.select(
         F.lit("call").alias("touch_type"),
         F.col("call_date").alias("touch_date"),
         F.col("call_time").alias("touch_time"),
@@ -179,12 +180,14 @@ def paid_calls(calls_clean: DataFrame, media: str = PAID_SEARCH) -> DataFrame:
         "utm_term",
         "gclid",
         F.col("placement").alias("touch_placement"),
+        *extra,
     )
 
 
-def paid_forms(forms_clean: DataFrame, media: str = PAID_SEARCH) -> DataFrame:
-    """Paid-search forms as touches with prefixed column names."""
-    return filter_media(forms_clean, media).select(
+def paid_forms(forms_clean: DataFrame, media: str | None = PAID_SEARCH) -> DataFrame:
+    """Forms of one media (all forms when ``media`` is None) as touches with prefixed names."""
+    forms = forms_clean if media is None else filter_media(forms_clean, media)
+    return forms.select(
         F.lit("form").alias("touch_type"),
         F.col("date").alias("touch_date"),
         F.col("time").alias("touch_time"),
@@ -231,14 +234,38 @@ def touch_pairs(
     forms_clean: DataFrame,
     days: int = DEFAULT_DAYS,
 ) -> DataFrame:
-    """All paid-search (job, touch) pairs within ``days``, calls and forms stacked.
-
-    Keeps ``touch_type``, ``touch_date``, ``touch_time``, ``utm_term``,
-    ``gclid`` and ``touch_placement`` with ``lag_days``.
+    """All paid-search (job, touch) pairs within ``days``, calls and forms together.
+
+    One keyed join covers both touch types: each job offers its phone and its
+    email as ``(kind, key)`` rows, a call offers its phone, a form its phone
+    and its email.  An email match only counts when the phones are not equal,
+    so a form matching both ways pairs once.  Keeps ``touch_type``,
+    ``touch_date``, ``touch_time``, ``utm_term``, ``gclid``,
+    ``touch_placement`` and ``lag_days``.
     """
-    calls = paid_calls(calls_clean)
-    forms = paid_forms(forms_clean)
-    pairs = call_pairs(jobs, calls, days).unionByName(form_pairs(jobs, forms, days))
+    kinds = lambda phone, email: F.explode(
+        F.array(
+            F.struct(F.lit("phone").alias("k"), F.col(phone).alias("v")),
+            F.struct(F.lit("email").alias("k"), F.col(email).alias("v")),
+        )
+    )
+    j = jobs.select("*", kinds("customer_phone", "customer_email").alias("__jk"))
+    j = j.select(*jobs.columns, F.col("__jk.k").alias("job_key_kind"), F.col("__jk.v").alias("job_key"))
+    touches = paid_calls(calls_clean).unionByName(paid_forms(forms_clean))
+    t = touches.select("*", kinds("touch_phone", "touch_email").alias("__tk"))
+    t = t.select(*touches.columns, F.col("__tk.k").alias("touch_key_kind"), F.col("__tk.v").alias("touch_key"))
+    once = (F.col("job_key_kind") == F.lit("phone")) | ~F.coalesce(
+        F.col("customer_phone") == F.col("touch_phone"), F.lit(False)
+    )
+    pairs = lookback_join(
+        j,
+        t,
+        [("job_key_kind", "touch_key_kind"), ("job_key", "touch_key")],
+        "completion_date",
+        "touch_date",
+        days,
+        condition=once,
+    ).drop("job_key_kind", "job_key", "touch_key_kind", "touch_key")
     return pairs.withColumn("lag_days", lag_days("completion_date", "touch_date"))
 
 
