@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.plans import campaigns, cleaning, jobs_history, matching, reports, roas
+from touchledger.plans import attribution, campaigns, cleaning, jobs_history, matching, quality, reports, roas, touches
 from touchledger.sources import Sources
 
 # Run date of the pinned reports: months before December 2024 are closed.
@@ -273,3 +273,110 @@ def approx_revenue_quantiles_by_business_unit(spark: SparkSession, source_dir: s
 def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return jobs_history.monthly_revenue_restatement(s.read("raw_jobs"), s.read("business_units"))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def validate_raw_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return quality.validate_raw_inputs(s.read("raw_jobs"), s.read("raw_calls"), s.read("raw_forms"))
+
+
+def duplicate_job_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_job_report(_src(spark, source_dir).read("raw_jobs"))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return quality.late_arrival_report(s.read("raw_jobs"), s.read("raw_calls"), s.read("raw_forms"))
+
+
+def mapping_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return quality.mapping_coverage_report(
+        s.read("raw_calls"), s.read("raw_forms"), s.read("call_mapping"), s.read("form_mapping")
+    )
+
+
+def unmapped_business_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return quality.unmapped_business_units(_jobs(s), s.read("business_units"))
+
+
+def gclid_reuse_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return quality.gclid_reuse_report(s.read("raw_calls"), s.read("raw_forms"))
+
+
+def repeat_caller_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return quality.repeat_caller_report(_calls(s), _jobs(s))
+
+
+# ---------------------------------------------------------------- touches
+
+
+def touch_sessionization(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return touches.touch_sessionization(_calls(s), _forms(s))
+
+
+def calls_by_hour_of_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    return touches.calls_by_hour_of_week(_calls(_src(spark, source_dir)))
+
+
+def approx_distinct_callers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return touches.approx_distinct_callers_daily(_calls(_src(spark, source_dir)))
+
+
+def approx_distinct_keywords_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    return touches.approx_distinct_keywords_by_campaign(_src(spark, source_dir).read("keyword_metrics"))
+
+
+def approx_top_keywords_by_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return touches.top_keywords_by_clicks(_src(spark, source_dir).read("keyword_metrics"))
+
+
+def paid_lead_cohort_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return touches.paid_lead_cohort_conversion(_calls(s), _jobs(s))
+
+
+# ---------------------------------------------------------------- attribution models
+
+
+def _job_touches(s: Sources) -> DataFrame:
+    return attribution.job_touches(_current(s), _calls(s), _forms(s))
+
+
+def last_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.last_touch_attribution(_job_touches(_src(spark, source_dir)))
+
+
+def first_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.first_touch_attribution(_job_touches(_src(spark, source_dir)))
+
+
+def linear_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.linear_attribution(_job_touches(_src(spark, source_dir)))
+
+
+def time_decay_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.time_decay_attribution(_job_touches(_src(spark, source_dir)))
+
+
+def position_based_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.position_based_attribution(_job_touches(_src(spark, source_dir)))
+
+
+def attribution_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.attribution_model_comparison(_job_touches(_src(spark, source_dir)))
+
+
+def touch_paths_per_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.touch_paths_per_job(_job_touches(_src(spark, source_dir)))
+
+
+def top_conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.top_conversion_paths(attribution.touch_paths_per_job(_job_touches(_src(spark, source_dir))))
