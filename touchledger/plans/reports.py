@@ -34,11 +34,12 @@ def _decimal_ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(None)).otherwise(num / den).cast(MEASURE)
 
 
-_IS_REVENUE_ROW = F.col("job_id").isNotNull()
+def _is_revenue_row():
+    return F.col("job_id").isNotNull()
 
 
 def _booked_jobs() -> Column:
-    return F.countDistinct(F.when(_IS_REVENUE_ROW & (F.col("jobs_booked") == 1), F.col("job_id")))
+    return F.countDistinct(F.when(_is_revenue_row() & (F.col("jobs_booked") == 1), F.col("job_id")))
 
 
 # ---------------------------------------------------------------- ROAS roll-ups
@@ -52,7 +53,7 @@ def roas_by_campaign_month(roas: DataFrame) -> DataFrame:
         _sum0("clicks").alias("clicks"),
         _sum0("conversions").alias("conversions"),
         _booked_jobs().alias("booked_jobs"),
-        F.count(F.when(_IS_REVENUE_ROW, 1)).alias("touches"),
+        F.count(F.when(_is_revenue_row(), 1)).alias("touches"),
     )
     return g.withColumn("roas", _ratio(F.col("revenue"), F.col("spend")))
 
@@ -62,7 +63,7 @@ def roas_by_geography_month(roas: DataFrame) -> DataFrame:
     g = roas.groupBy(month_start("date").alias("month"), "geography").agg(
         _sum0("jobs_revenue").alias("revenue"),
         _sum0("media_spend").alias("spend"),
-        F.count(F.when(_IS_REVENUE_ROW, 1)).alias("touches"),
+        F.count(F.when(_is_revenue_row(), 1)).alias("touches"),
     )
     return g.withColumn("roas", _ratio(F.col("revenue"), F.col("spend")))
 
@@ -74,7 +75,7 @@ def roas_by_keyword(roas: DataFrame) -> DataFrame:
         _sum0("media_spend").alias("spend"),
         _sum0("impressions").alias("impressions"),
         _sum0("clicks").alias("clicks"),
-        F.count(F.when(_IS_REVENUE_ROW, 1)).alias("touches"),
+        F.count(F.when(_is_revenue_row(), 1)).alias("touches"),
     )
     return g.withColumn("roas", _ratio(F.col("revenue"), F.col("spend")))
 
@@ -106,7 +107,7 @@ def wasted_spend_keywords(roas: DataFrame) -> DataFrame:
 def top_keywords_by_revenue(roas: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` keywords with most attributed revenue in each month (ties by keyword text)."""
     g = (
-        roas.where(_IS_REVENUE_ROW & F.col("search_keyword").isNotNull())
+        roas.where(_is_revenue_row() & F.col("search_keyword").isNotNull())
         .groupBy(month_start("date").alias("month"), "search_keyword")
         .agg(_sum0("jobs_revenue").alias("revenue"))
     )
@@ -118,7 +119,7 @@ def top_keywords_by_revenue(roas: DataFrame, k: int = 10) -> DataFrame:
 def platform_vs_attributed_conversions(roas: DataFrame) -> DataFrame:
     """Platform-reported conversions against jobs booked from matched touches, per campaign and month."""
     g = roas.groupBy(month_start("date").alias("month"), "campaign").agg(
-        _sum0(F.when(~_IS_REVENUE_ROW, F.col("conversions"))).alias("reported_conversions"),
+        _sum0(F.when(~_is_revenue_row(), F.col("conversions"))).alias("reported_conversions"),
         _booked_jobs().alias("booked_jobs"),
         _sum0("jobs_revenue").alias("attributed_revenue"),
     )
@@ -155,7 +156,7 @@ def keyword_match_type_performance(facts: DataFrame, roas: DataFrame) -> DataFra
     )
     kw_types = ft.select("match_type", "search_keyword").distinct()
     kw_rev = (
-        roas.where(_IS_REVENUE_ROW & F.col("search_keyword").isNotNull())
+        roas.where(_is_revenue_row() & F.col("search_keyword").isNotNull())
         .groupBy("search_keyword")
         .agg(F.sum("jobs_revenue").alias("__rev"))
     )
@@ -353,7 +354,7 @@ def tracking_number_performance(
 
 def zip_code_revenue(current_jobs: DataFrame, roas: DataFrame) -> DataFrame:
     """Jobs, customers and revenue per five-digit zip, with the share reached by paid search."""
-    paid = roas.where(_IS_REVENUE_ROW).select("job_id").distinct().withColumn("__paid", F.lit(1))
+    paid = roas.where(_is_revenue_row()).select("job_id").distinct().withColumn("__paid", F.lit(1))
     j = current_jobs.withColumn("zip5", F.substring(strip("customer_zip"), 1, 5)).join(paid, "job_id", "left")
     g = j.groupBy("zip5").agg(
         F.count(F.lit(1)).alias("jobs"),
@@ -384,7 +385,7 @@ def daily_marketing_dashboard(
     jb = current_jobs.groupBy(F.col("completion_date").alias("day")).agg(
         F.count(F.lit(1)).alias("jobs"), F.sum("jobs_total_revenue").alias("revenue")
     )
-    ar = roas.where(_IS_REVENUE_ROW).groupBy(F.col("date").alias("day")).agg(F.sum("jobs_revenue").alias("attributed_revenue"))
+    ar = roas.where(_is_revenue_row()).groupBy(F.col("date").alias("day")).agg(F.sum("jobs_revenue").alias("attributed_revenue"))
     out = days
     for part in (spend, pc, pf, jb, ar):
         out = out.join(part, "day", "left")
