@@ -15,7 +15,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.plans import attribution, campaigns, cleaning, jobs_history, matching, quality, reports, roas, touches
+from touchledger.plans import (
+    attribution,
+    campaigns,
+    cleaning,
+    identity,
+    jobs_history,
+    matching,
+    quality,
+    reports,
+    roas,
+    touches,
+)
 from touchledger.sources import Sources
 
 # Run date of the pinned reports: months before December 2024 are closed.
@@ -380,3 +391,16 @@ def touch_paths_per_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution.top_conversion_paths(attribution.touch_paths_per_job(_job_touches(_src(spark, source_dir))))
+
+
+# ---------------------------------------------------------------- identity
+
+
+def customer_identity_graph(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return identity.customer_identity_graph(_jobs(s), s.read("touch_contacts"))
+
+
+def household_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return identity.household_revenue(_jobs(s), s.read("touch_contacts"))
