@@ -14,10 +14,12 @@ same tables.  Call the plan functions directly to pass another date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchledger.plans import (
     attribution,
     campaigns,
+    channel_models,
     cleaning,
     identity,
     jobs_history,
@@ -404,3 +406,18 @@ def customer_identity_graph(spark: SparkSession, source_dir: str) -> DataFrame:
 def household_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return identity.household_revenue(_jobs(s), s.read("touch_contacts"))
+
+
+# ---------------------------------------------------------------- data-driven channel credit
+
+
+def shapley_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return channel_models.shapley_channel_attribution(_job_touches(_src(spark, source_dir)))
+
+
+def markov_chain_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    touches = _job_touches(s)
+    transitions = channel_models.path_transitions(touches, _current(s), _calls(s), _forms(s))
+    converted = touches.where(F.col("position") == 1).select("jobs_total_revenue")
+    return channel_models.markov_chain_attribution(transitions, converted)
