@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from test_roas import BU_DDL, CALLS_DDL, FORMS_DDL, JOBS_DDL, _data  # noqa: F401
+from test_roas import BU_DDL, CALLS_DDL, FORMS_DDL, JOBS_DDL, _data
 from touchledger.plans import attribution as A
 
 
