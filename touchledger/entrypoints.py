@@ -13,6 +13,8 @@ same tables.  Call the plan functions directly to pass another date.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,23 @@ from touchledger.plans import (
     jobs_history,
     matching,
     quality,
+    refresh,
     reports,
     roas,
     touches,
 )
 from touchledger.sources import Sources
+from touchledger.sources.sinks import dataset_tag, shared_root
 
 # Run date of the pinned reports: months before December 2024 are closed.
 REPORT_AS_OF = "2024-12-15"
 
 
+def _output_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder on shared storage for the tables written from one set of inputs."""
+    return f"{shared_root(spark)}/tables/{dataset_tag(os.path.abspath(source_dir))}"
+
+
 def _src(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 
@@ -305,6 +314,17 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_arrival_report(s.read("raw_jobs"), s.read("raw_calls"), s.read("raw_forms"))
 
 
+def late_rows_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows arriving more than a week late, written to the shared quarantine table."""
+    target = f"{_output_root(spark, source_dir)}/quarantine/late_rows"
+    return refresh.quarantine_late_rows(_src(spark, source_dir), target)
+
+
+def refresh_clean_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the three cleaned tables in the shared folder; one summary row per table."""
+    return refresh.refresh_clean_tables(_src(spark, source_dir), f"{_output_root(spark, source_dir)}/clean", REPORT_AS_OF)
+
+
 def mapping_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return quality.mapping_coverage_report(

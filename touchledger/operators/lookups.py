@@ -141,3 +141,26 @@ def tactic_lookup(
     """
     dim = tactics.where(F.col("vendor") == F.lit(vendor))
     return lookup_join(facts, dim, [(tactic_col, "tactic_string")], {"media_ppc": "media", "ad_type": "ad_type"})
+
+
+def paid_call_channels(calls: DataFrame, mapping: DataFrame, media: str, number_col: str = "tracking_number", source_col: str = "call_source") -> DataFrame:
+    """Calls joined to the mapping rows of one ``media``, matched by number or source.
+
+    The inner counterpart of :func:`call_channel_lookup` restricted to one
+    media: one row per matching mapping row, a row matching both ways once.
+    It is two disjoint equi-joins against the (small) mapping, so it also
+    runs on a stream, where the distinct-pairs resolution cannot.
+    """
+    m = mapping.where(F.col("media") == F.lit(media)).select(
+        phone_digits("number_dialed").alias("m_number"),
+        F.col("callrail_campaign").alias("m_source"),
+        *[F.col(c).alias("m_" + c) for c in CALL_CHANNEL_COLUMNS],
+    )
+    kept = [c for c in calls.columns if c not in CALL_CHANNEL_COLUMNS]
+    out = [*[calls[c] for c in kept], *[m["m_" + c].alias(c) for c in CALL_CHANNEL_COLUMNS]]
+    by_number = calls.join(F.broadcast(m), calls[number_col] == m.m_number).select(*out)
+    by_source = calls.join(
+        F.broadcast(m),
+        (calls[source_col] == m.m_source) & ~F.coalesce(calls[number_col] == m.m_number, F.lit(False)),
+    ).select(*out)
+    return by_number.unionByName(by_source)
