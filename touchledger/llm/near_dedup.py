@@ -16,6 +16,8 @@ How it works:
    held against the whole bucket, so a group of n near copies costs n
    comparisons, not n squared, and no link between different texts is lost.
 4. Candidates whose sketches are near enough are confirmed on the full sets.
+   Before that, a larger parity bitmap over the whole set rules out most pairs
+   that are nearly, but not quite, similar enough, and none that is.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ from touchledger.sources.sinks import ensure_checkpoint_dir
 SAMPLES = 160
 SKETCH_BITS = 256
 
+# Bits of the parity bitmap over a candidate's whole set.
+WHOLE_BITS = 2048
+
 # Chance, at most, that a pair exactly at the threshold shares no bucket.
 MISSED = 1e-5
 
@@ -96,14 +101,32 @@ def _set_maker(size: int):
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = shingle_sets(batch["text"].tolist(), size)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s.view(np.int64) for s in sets]})
+            whole = [np.bincount((mix(s) % np.uint64(WHOLE_BITS)).astype(np.int64), minlength=WHOLE_BITS) & 1 for s in sets]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"],
+                "shingles": [s.view(np.int64) for s in sets],
+                "whole": [np.packbits(w.astype(np.uint8)).view(np.int64) for w in whole],
+            })
 
     return make
 
 
-def _near(a: str, b: str, cut: int) -> Column:
-    words = range(SKETCH_BITS // 64)
-    return sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words) <= F.lit(cut)
+def _unequal_bits(a: str, b: str, bits: int) -> Column:
+    return sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(bits // 64))
+
+
+def _may_link(percent: int) -> Column:
+    """Whether documents a and b can be linked, by the sizes and the sketches of their sets.
+
+    The bitmap of the whole set never shows more unequal bits than there are
+    shingles in only one of the two sets, so it rules out no pair wrongly.
+    """
+    fewer, more = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    return (
+        (100 * fewer >= percent * more)
+        & (_unequal_bits("sketch_a", "sketch_b", SKETCH_BITS) <= sketch_cut(percent))
+        & ((100 + percent) * _unequal_bits("whole_a", "whole_b", WHOLE_BITS) <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+    )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -132,7 +155,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     in one component when their texts agree.  An empty table gives none.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows, cut = band_rows(percent), sketch_cut(percent)
+    rows = band_rows(percent)
     texts = docs.select("doc_id", "text")
     signed = texts.mapInPandas(
         _signer(shingle_words, rows),
@@ -144,7 +167,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("head")).checkpoint()
     heads = (
         filled.join(classes, same).where(F.col("doc_id") == F.col("head")).dropDuplicates(["doc_id"])
-        .select("doc_id", "bands", "sketch").checkpoint()
+        .select("doc_id", "n_shingles", "bands", "sketch").checkpoint()
     )
 
     entries = heads.select("doc_id", F.explode("bands").alias("band"))
@@ -153,16 +176,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     busy = entries.select("doc_id").distinct()
     sets = texts.join(busy, "doc_id").dropDuplicates(["doc_id"]).mapInPandas(
-        _set_maker(shingle_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>"
+        _set_maker(shingle_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>, whole array<long>"
     ).checkpoint()
 
-    sketches = heads.select("doc_id", "sketch")
-    stars = entries.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    stars = (
-        stars.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-        .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-        .where(_near("sketch_a", "sketch_b", cut)).select("a", "b")
+    sketches = heads.select("doc_id", "n_shingles", "sketch").join(sets.select("doc_id", "whole"), "doc_id")
+    side_a, side_b = (
+        sketches.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}"), F.col("whole").alias(f"whole_{x}"))
+        for x in "ab"
     )
+    stars = entries.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = stars.join(side_a, "a").join(side_b, "b").where(_may_link(percent)).select("a", "b")
     links = _confirmed(stars, sets, percent).checkpoint()
     found = connected_components(links)
 
@@ -173,13 +196,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("main", "first").alias("main"))
     )
     split = placed.where("component != main").select("band").distinct()
-    placed = placed.join(split, "band").join(sketches, "doc_id").checkpoint()
-    outside = placed.where("component != main").select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("part_a"), F.col("sketch").alias("sketch_a")
-    )
-    inside = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("part_b"), F.col("sketch").alias("sketch_b"))
+    placed = placed.join(split, "band").checkpoint()
+    outside = placed.where("component != main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("part_a")).join(side_a, "a")
+    inside = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("part_b")).join(side_b, "b")
     rest = (
-        outside.join(inside, (outside["band"] == inside["band"]) & (F.col("part_a") != F.col("part_b")) & _near("sketch_a", "sketch_b", cut))
+        outside.join(inside, (outside["band"] == inside["band"]) & (F.col("part_a") != F.col("part_b")) & _may_link(percent))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
     late = _confirmed(rest, sets, percent).checkpoint()
