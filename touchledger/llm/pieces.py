@@ -32,6 +32,9 @@ BLANK = "▁"
 # Characters of text in one chunk, and the longest word that the lattice takes: its cuts must fit 62 bits.
 CHUNK_CHARS, LATTICE_CHARS = 16_000_000, 60
 
+# Partitions of the distinct words for each chunk of text.
+WORD_PARTS = 8
+
 _WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 
 
@@ -165,21 +168,24 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") ->
             for chunk, text in zip(batch["_chunk"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 held.setdefault(chunk, set()).update(words_of(text))
         for chunk, words in held.items():
-            yield pa.RecordBatch.from_pydict({"_chunk": pa.array([chunk] * len(words), pa.int64()), "word": pa.array(list(words), pa.string())})
-
-    @F.pandas_udf("array<int>")
-    def merged(words: pd.Series) -> pd.Series:
-        return words.map(lambda w: merge_long(w, pieces))
+            short = [w for w in words if len(w) <= LATTICE_CHARS]
+            yield pa.RecordBatch.from_pydict({"_chunk": pa.array([chunk] * len(short), pa.int64()), "word": pa.array(short, pa.string())})
 
-    needed = dealt.mapInArrow(distinct, "_chunk long, word string").repartition("word")
-    words = needed.select("word").distinct()
-    short = encode_words(words.where(F.length("word") <= LATTICE_CHARS), pieces)
-    encoded = short.unionByName(words.where(F.length("word") > LATTICE_CHARS).select("word", merged("word").alias("ids")))
-    known = needed.join(encoded, "word")
+    # Small partitions: a word's lattice takes much more room than the word.
+    needed = dealt.mapInArrow(distinct, "_chunk long, word string").repartition(chunks * WORD_PARTS, "word")
+    # Both uses read the same two columns, so the words are shuffled once.
+    words = needed.groupBy("word").agg(F.min("_chunk").alias("_first")).where("_first >= 0").select("word")
+    known = needed.join(encode_words(words, pieces), "word")
 
     def fill(texts: pa.Table, found: pa.Table) -> pa.Table:
         ids = dict(zip(found["word"].to_pylist(), found["ids"].to_pylist(), strict=True))
-        made = [list(chain.from_iterable(map(ids.__getitem__, words_of(t)))) for t in texts["text"].to_pylist()]
+        made = []
+        for text in texts["text"].to_pylist():
+            words = words_of(text)
+            for word in words:
+                if word not in ids:  # too long for the lattice
+                    ids[word] = merge_long(word, pieces)
+            made.append(list(chain.from_iterable(map(ids.__getitem__, words))))
         return texts.drop_columns(["_chunk"]).append_column(column, pa.array(made, pa.list_(pa.int32())))
 
     schema = kept.withColumn(column, F.lit(None).cast("array<int>")).schema
