@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.files import each_file, new_file, new_folder, open_file
 from touchledger.llm.idcoder import BLOCK, decode_blocks, encode_blocks
+from touchledger.llm.words import runs
 from touchledger.sources.sinks import ensure_checkpoint_dir
 
 MAGIC = b"TIDS"
 END_ID = 1
 
 # Blocks coded side by side, and words whose ids a task remembers.
-LANES, REMEMBERED = 1024, 1_000_000
+LANES, REMEMBERED = 1024, 500_000
 
 
 def _crc(ids: np.ndarray) -> int:
@@ -49,25 +50,25 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[bytes, np.ndarray] = {}
 
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, ``end`` after each text, and how many each text has."""
-        words: list[str] = []
+        words: list[bytes] = []  # not str: pandas takes two strings as equal when they agree up to a null character
         counts = []
         for text in texts:
-            own = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+            own = (text or "").encode().replace(b"\n", b" ").replace(b"\t", b" ").replace(b"\r", b" ").split(b" ")
             words += own
             counts.append(len(own) + 1)
-            words.append("\n")  # no word holds a line feed: it marks the end of a text
+            words.append(b"\n")  # no word holds a line feed: it marks the end of a text
         column = np.empty(len(words), dtype=object)
         column[:] = words
         codes, distinct = pd.factorize(column)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.known["\n"] = np.array([end], dtype=np.int64)
+        self.known[b"\n"] = np.array([end], dtype=np.int64)
         new = [w for w in distinct if w not in self.known]
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        for word, made in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
             self.known[word] = np.array(made.ids, dtype=np.int32)
         each = [self.known[w] for w in distinct]
         sizes = np.array([len(i) for i in each], dtype=np.int64)
@@ -136,11 +137,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
         with new_file(folder, ".tids") as (path, out):
             out.write(MAGIC + bytes([bits]))
             while batch is not None:
-                ids, sizes = words.encode(batch["text"].tolist(), end)
                 doc_ids.append(batch["doc_id"].to_numpy())
-                counts.append(sizes)
-                held.append(ids)
-                waiting, total = waiting + len(ids), total + len(ids)
+                for texts in runs(batch["text"].tolist()):
+                    ids, sizes = words.encode(texts, end)
+                    counts.append(sizes)
+                    held.append(ids)
+                    waiting, total = waiting + len(ids), total + len(ids)
                 if waiting >= LANES * BLOCK:
                     run = np.concatenate(held)
                     whole = len(run) // (LANES * BLOCK) * LANES * BLOCK

@@ -6,7 +6,7 @@ after lower-casing A-Z; other letters keep their case.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,22 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+# Characters whose words are held as Python objects at one time; they take some twenty times the room of the text.
+HELD_CHARS = 2_000_000
+
+
+def runs(texts: Sequence[str | None]) -> Iterator[Sequence[str | None]]:
+    """The texts in runs of up to about ``HELD_CHARS`` characters, each of at least one text."""
+    start = held = 0
+    for i, text in enumerate(texts):
+        held += len(text or "")
+        if held >= HELD_CHARS:
+            yield texts[start : i + 1]
+            start, held = i + 1, 0
+    if start < len(texts):
+        yield texts[start:]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection)."""
     v = (values ^ (values >> np.uint64(30))) * _MIX_1
@@ -42,6 +58,10 @@ def shingle_sets(texts: Sequence[str | None], size: int) -> list[np.ndarray]:
     A text with fewer words has its whole sequence as its one shingle; a text
     without words, or a null one, has the empty set.
     """
+    return [own for run in runs(texts) for own in _sets(run, size)]
+
+
+def _sets(texts: Sequence[str | None], size: int) -> list[np.ndarray]:
     words, starts = word_hashes(texts)
     run = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
     for k in range(size):
