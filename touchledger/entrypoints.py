@@ -6,9 +6,9 @@ declared schemas, builds its plan and returns the result ``DataFrame``
 without collecting it.  Jobs that write tables put them under the shared
 folder returned by :func:`touchledger.sources.shared_root`.
 
-Cleaning keeps only closed months relative to a run date; these entry points
-pin that date to ``REPORT_AS_OF`` so a rerun over the same exports yields the
-same tables.  Call the plan functions directly to pass another date.
+Cleaning keeps only months closed before the run date: today, or the date in
+the environment variable ``TOUCHLEDGER_AS_OF`` (YYYY-MM-DD), which lets a
+rerun over the same exports yield the same tables.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ from touchledger.plans import (
 from touchledger.sources import Sources
 from touchledger.sources.sinks import dataset_tag, shared_root
 
-# Run date of the pinned reports: months before December 2024 are closed.
-REPORT_AS_OF = "2024-12-15"
+
+def run_date() -> str | None:
+    """The run date from ``TOUCHLEDGER_AS_OF``; None stands for today."""
+    return os.environ.get("TOUCHLEDGER_AS_OF") or None
 
 
 def _output_root(spark: SparkSession, source_dir: str) -> str:
@@ -52,12 +54,12 @@ def _jobs(s: Sources) -> DataFrame:
     return cleaning.clean_jobs(s.read("raw_jobs"), s.read("business_units"))
 
 
-def _calls(s: Sources, as_of=REPORT_AS_OF) -> DataFrame:
-    return cleaning.clean_calls(s.read("raw_calls"), s.read("call_mapping"), as_of)
+def _calls(s: Sources, as_of=None) -> DataFrame:
+    return cleaning.clean_calls(s.read("raw_calls"), s.read("call_mapping"), as_of or run_date())
 
 
-def _forms(s: Sources, as_of=REPORT_AS_OF) -> DataFrame:
-    return cleaning.clean_forms(s.read("raw_forms"), s.read("form_mapping"), as_of)
+def _forms(s: Sources, as_of=None) -> DataFrame:
+    return cleaning.clean_forms(s.read("raw_forms"), s.read("form_mapping"), as_of or run_date())
 
 
 # ---------------------------------------------------------------- cleaning
@@ -322,7 +324,7 @@ def late_rows_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_clean_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the three cleaned tables in the shared folder; one summary row per table."""
-    return refresh.refresh_clean_tables(_src(spark, source_dir), f"{_output_root(spark, source_dir)}/clean", REPORT_AS_OF)
+    return refresh.refresh_clean_tables(_src(spark, source_dir), f"{_output_root(spark, source_dir)}/clean", run_date())
 
 
 def mapping_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:

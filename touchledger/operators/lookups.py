@@ -19,20 +19,6 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.text import phone_digits
 
-# Largest reference table, in rows, that is copied to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _prefixed(dim: DataFrame, prefix: str) -> DataFrame:
     return dim.select([F.col(c).alias(prefix + c) for c in dim.columns])
 
@@ -71,7 +57,6 @@ def call_channel_lookup(
     mapping: DataFrame,
     number_col: str = "tracking_number",
     source_col: str = "call_source",
-    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Left join calls to the call mapping on dialled number **or** tracking source.
 
@@ -80,39 +65,30 @@ def call_channel_lookup(
     ``callrail_campaign`` equals the call's tracking source.  Every matching
     mapping row gives one output row; a row matching both ways counts once.
 
-    An OR condition cannot be hashed, so it is resolved once over the distinct
-    ``(number, source)`` pairs of the calls (few, whatever the call volume)
-    as two disjoint equi-joins, and the calls are then joined to that small
-    resolved table on both columns with NULL-safe equality.
-
-    ``keys`` may supply the ``(number, source)`` pairs from a cheaper plan
-    than ``calls`` (two columns of the raw export); it must cover every pair
-    that occurs in ``calls``.
+    An OR condition cannot be hashed, so the small mapping is grouped once by
+    number and once by source; each call looks up both groups and gets a row
+    per match.  The calls are read once, and the plan also runs on a stream.
     """
-    if keys is None:
-        keys = calls.select(number_col, source_col)
-    keys = keys.toDF("k_number", "k_source").distinct()
     m = mapping.select(
         phone_digits("number_dialed").alias("m_number"),
         F.col("callrail_campaign").alias("m_source"),
-        *[F.col(c).alias("m_" + c) for c in CALL_CHANNEL_COLUMNS],
+        *[F.col(c) for c in CALL_CHANNEL_COLUMNS],
     )
-    by_number = keys.join(m, keys.k_number == m.m_number)
-    by_source = keys.join(
-        m,
-        (keys.k_source == m.m_source) & ~F.coalesce(keys.k_number == m.m_number, F.lit(False)),
-    )
-    resolved = by_number.unionByName(by_source).select(
-        "k_number", "k_source", *["m_" + c for c in CALL_CHANNEL_COLUMNS]
+    row = F.struct("m_number", *CALL_CHANNEL_COLUMNS)
+    numbers = m.where(F.col("m_number").isNotNull()).groupBy("m_number").agg(F.collect_list(row).alias("m_by_number"))
+    sources = m.where(F.col("m_source").isNotNull()).groupBy("m_source").agg(F.collect_list(row).alias("m_by_source"))
+    kept = [c for c in calls.columns if c not in CALL_CHANNEL_COLUMNS]
+    joined = (
+        calls.select(*kept)
+        .join(numbers, F.col(number_col) == F.col("m_number"), "left")
+        .join(sources, F.col(source_col) == F.col("m_source"), "left")
     )
-    r = sized_broadcast(resolved)
-    joined = calls.join(
-        r,
-        calls[number_col].eqNullSafe(r.k_number) & calls[source_col].eqNullSafe(r.k_source),
-        "left",
+    only_by_source = F.filter(
+        F.coalesce("m_by_source", F.array()), lambda x: ~F.coalesce(x["m_number"] == F.col(number_col), F.lit(False))
     )
-    kept = [c for c in calls.columns if c not in CALL_CHANNEL_COLUMNS]
-    return joined.select(*[calls[c] for c in kept], *[r["m_" + c].alias(c) for c in CALL_CHANNEL_COLUMNS])
+    matches = F.concat(F.coalesce("m_by_number", F.array()), only_by_source)
+    found = joined.select(*kept, F.explode_outer(matches).alias("m_row"))
+    return found.select(*kept, *[F.col("m_row")[c].alias(c) for c in CALL_CHANNEL_COLUMNS])
 
 
 def form_source_lookup(forms: DataFrame, mapping: DataFrame, source_col: str = "utm_source") -> DataFrame:
@@ -148,19 +124,6 @@ def paid_call_channels(calls: DataFrame, mapping: DataFrame, media: str, number_
 
     The inner counterpart of :func:`call_channel_lookup` restricted to one
     media: one row per matching mapping row, a row matching both ways once.
-    It is two disjoint equi-joins against the (small) mapping, so it also
-    runs on a stream, where the distinct-pairs resolution cannot.
     """
-    m = mapping.where(F.col("media") == F.lit(media)).select(
-        phone_digits("number_dialed").alias("m_number"),
-        F.col("callrail_campaign").alias("m_source"),
-        *[F.col(c).alias("m_" + c) for c in CALL_CHANNEL_COLUMNS],
-    )
-    kept = [c for c in calls.columns if c not in CALL_CHANNEL_COLUMNS]
-    out = [*[calls[c] for c in kept], *[m["m_" + c].alias(c) for c in CALL_CHANNEL_COLUMNS]]
-    by_number = calls.join(F.broadcast(m), calls[number_col] == m.m_number).select(*out)
-    by_source = calls.join(
-        F.broadcast(m),
-        (calls[source_col] == m.m_source) & ~F.coalesce(calls[number_col] == m.m_number, F.lit(False)),
-    ).select(*out)
-    return by_number.unionByName(by_source)
+    chosen = mapping.where(F.col("media") == F.lit(media))
+    return call_channel_lookup(calls, chosen, number_col, source_col).where(F.col("media") == F.lit(media))

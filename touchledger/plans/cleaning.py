@@ -196,8 +196,7 @@ def clean_calls(
     before the first day of ``as_of``'s month are kept (today by default).
     """
     calls = typed_calls(raw_calls, as_of, closed_months_only, keep_ingested)
-    keys = raw_calls.select(phone_digits("tracking_phone"), F.col("tracking_source"))
-    out = call_channel_lookup(calls, call_mapping, keys=keys)
+    out = call_channel_lookup(calls, call_mapping)
     cols = list(CALLS_CLEAN_COLUMNS) + (["ingested_at"] if keep_ingested else [])
     return out.select(*cols)
 

@@ -7,11 +7,8 @@ together, so they are left out, as are empty entries and ``print...`` emails.
 Identity groups are the connected components; a group is named by its
 smallest node.
 
-The components are found with min-label propagation plus pointer jumping,
-entirely as joins and aggregations: each round every node takes the smallest
-label among itself and its neighbours, then jumps to its label's label.  The
-label table is checkpointed to shared storage every round, so lineage stays
-short and a lost executor costs one round at most.  Edges are built as a star
+The components are found by :mod:`touchledger.operators.components`, entirely
+as joins and aggregations, however long a chain of links is.  Edges are built as a star
 from each distinct token set to its smallest kept token, so a row with many
 tokens adds one edge per token, never all pairs.
 """
@@ -23,17 +20,14 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.money import MEASURE
 from touchledger.functions.text import split_list
+from touchledger.operators.components import connected_components
 from touchledger.operators.contacts import EMAIL, contact_tokens
 from touchledger.operators.filters import PAID_SEARCH
 from touchledger.plans.matching import CALL_EMAIL_EXCLUDED_PREFIX, contact_token_index, touch_contact_lists
-from touchledger.sources.sinks import ensure_checkpoint_dir
 
 # Tokens carried by more rows than this are too common to identify anyone.
 DEFAULT_MAX_ROWS = 100_000
 
-# Upper bound on propagation rounds; pointer jumping needs far fewer in practice.
-MAX_ROUNDS = 64
-
 
 def _node(kind: Column, token: Column) -> Column:
     return F.concat(kind, F.lit(":"), token)
@@ -84,38 +78,16 @@ def _set_nodes(token_sets: DataFrame, kept: DataFrame) -> DataFrame:
 def _edges(set_nodes: DataFrame) -> DataFrame:
     roots = set_nodes.groupBy("__tokens").agg(F.min("node").alias("root"))
     star = set_nodes.join(roots, "__tokens").where(F.col("node") != F.col("root"))
-    one_way = star.select(F.col("node").alias("src"), F.col("root").alias("dst"))
-    both = one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
+    return star.select(F.col("node").alias("src"), F.col("root").alias("dst"))
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)``: the smallest node of each node's connected component.
 
-    ``nodes`` has a ``node`` column; ``edges`` holds ``(src, dst)`` in both
-    directions.  Runs until no label changes; each round is a join of the
-    edges with the labels, a min aggregation and a self-join for the jump.
+    ``nodes`` has a ``node`` column; ``edges`` holds ``(src, dst)``.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    edges = edges.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
-        via = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        best = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("node").alias("label"), F.col("label").alias("__next"))
-        jumped = best.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("__next"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node").where(
-            F.col("label") != F.col("__old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"identity groups did not settle within {MAX_ROUNDS} rounds")
+    found = connected_components(edges)
+    return nodes.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def customer_identity_graph(jobs: DataFrame, touches: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:

@@ -179,11 +179,16 @@ def lookback_window_sensitivity(
 ) -> DataFrame:
     """Matched jobs, touch rows and attributed revenue for each lookback length (one join pass)."""
     rows = revenue_rows(jobs, calls_clean, forms_clean, business_units, windows)
-    return rows.groupBy(F.col("lookback_window").cast("int").alias("lookback_window")).agg(
+    found = rows.groupBy(F.col("lookback_window").cast("int").alias("lookback_window")).agg(
         F.countDistinct("job_id").alias("matched_jobs"),
         F.count(F.lit(1)).alias("touch_rows"),
         _sum0("jobs_revenue").alias("attributed_revenue"),
     )
+    # A window that matches nothing still has its row.
+    every = jobs.sparkSession.createDataFrame([(int(w),) for w in sorted(set(windows))], "lookback_window int")
+    return every.join(found, "lookback_window", "left").select(
+        "lookback_window", *[F.coalesce(c, F.lit(0).cast(t)).alias(c) for c, t in found.dtypes if c != "lookback_window"]
+    )
 
 
 def touch_to_job_lag_histogram(

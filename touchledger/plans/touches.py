@@ -4,7 +4,7 @@ and approximate counts cheap enough for all history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.dates import month_start
@@ -69,21 +69,28 @@ def calls_by_hour_of_week(calls_clean: DataFrame) -> DataFrame:
     return g.withColumn("avg_calls_per_week", (F.col("calls") / weeks).cast("double"))
 
 
-def approx_distinct_callers_daily(calls_clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct calling phones per day and placement (HyperLogLog++ sketches)."""
+# Size (as a power of two) of the sketches that count distinct values; small groups are counted almost exactly.
+SKETCH_SIZE = 14
+
+
+def _distinct_estimate(value: Column) -> Column:
+    """Estimated number of distinct non-null values; the sketch skips empty strings, so each gets a first character."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), value), SKETCH_SIZE)), F.lit(0)).cast("bigint")
+
+
+def approx_distinct_callers_daily(calls_clean: DataFrame) -> DataFrame:
+    """Approximate distinct calling phones per day and placement."""
     g = calls_clean.groupBy("call_date", "placement").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.approx_count_distinct("customer_phone", rsd).alias("__est"),
+        F.count(F.lit(1)).alias("calls"), _distinct_estimate(F.col("customer_phone")).alias("__est")
     )
-    return g.select("call_date", "placement", "calls", F.least("__est", "calls").cast("bigint").alias("callers_estimate"))
+    return g.select("call_date", "placement", "calls", F.least("__est", "calls").alias("callers_estimate"))
 
 
-def approx_distinct_keywords_by_campaign(keyword_metrics: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_keywords_by_campaign(keyword_metrics: DataFrame) -> DataFrame:
     """Approximate distinct keywords with impressions per campaign and month."""
     kw = F.when(F.col("impressions") > 0, F.col("search_keyword"))
     return keyword_metrics.groupBy(month_start("day").alias("month"), "campaign").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(kw, rsd).cast("bigint").alias("keywords_estimate"),
+        F.count(F.lit(1)).alias("rows"), _distinct_estimate(kw).alias("keywords_estimate")
     )
 
 

@@ -88,7 +88,8 @@ def call_volume_updates(raw_calls: DataFrame) -> DataFrame:
     ts = parse_call_datetime("call_datetime")
     calls = raw_calls.select(
         phone_digits("tracking_phone").alias("tracking_number"),
-        F.date_trunc("hour", ts).cast("timestamp_ntz").alias("hour"),
+        # Taken from the clock as written; date_trunc would go through the session's time zone.
+        (ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.second(ts))).alias("hour"),
         (~F.coalesce(F.col("customer_phone").rlike("[0-9]"), F.lit(False))).alias("blocked"),
     ).where(F.col("hour").isNotNull())
     return calls.groupBy("tracking_number", "hour").agg(
@@ -124,7 +125,7 @@ def daily_paid_touch_updates(raw_calls: DataFrame, call_mapping: DataFrame) -> D
         F.count(F.lit(1)).alias("calls"),
         F.size(F.collect_set("customer_phone")).cast("bigint").alias("callers"),
     )
-    return counts.select(F.to_date(F.col("event_day").cast("timestamp_ntz")).alias("call_date"), "placement", "calls", "callers")
+    return counts.select(F.date_from_unix_date((F.unix_seconds("event_day") / 86400).cast("int")).alias("call_date"), "placement", "calls", "callers")
 
 
 def start_daily_paid_touches(raw_calls: DataFrame, call_mapping: DataFrame, updates_sink: str, checkpoint: str) -> StreamingQuery:
