@@ -274,7 +274,8 @@ def daily_marketing_dashboard(spark: SparkSession, source_dir: str) -> DataFrame
 # ---------------------------------------------------------------- job history
 
 
-def current_jobs_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def current_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per job; :func:`touchledger.streaming.runs.current_jobs` keeps the same table up to date."""
     return _current(_src(spark, source_dir))
 
 

@@ -10,26 +10,26 @@ of raw rows to its sink and returns the started query; ``run_*`` helpers in
   go to two sinks written by batch id.
 * The hourly call volume is a keyed running count in update mode; its state
   is never dropped, so a call arriving months late still counts.
-* The daily paid-search counts close a day once the watermark, seven whole
-  days behind the latest call day seen, has passed it; later rows for a
-  closed day are dropped.
+* The daily paid-search counts close a call day once calls a week newer have
+  arrived on an earlier day; later rows for a closed day are dropped.
+* The current jobs are a log of each export's winning versions, merged when read.
 * Call and job matching is a stream-stream interval join whose state is
   kept long enough for either side to arrive 200 days late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchledger.functions.dates import epoch_day, parse_call_datetime
+from touchledger.functions.dates import epoch_day, parse_call_datetime, utc_date
 from touchledger.functions.text import phone_digits
 from touchledger.operators.lookback import job_buckets, touch_bucket
 from touchledger.operators.lookups import paid_call_channels
-from touchledger.plans import cleaning
+from touchledger.plans import cleaning, jobs_history
 from touchledger.plans.roas import DEFAULT_DAYS, PAID_SEARCH
-from touchledger.streaming.sinks import batch_writer, run_until_caught_up
+from touchledger.streaming.sinks import BATCH_COLUMN, batch_writer, read_batches, run_until_caught_up, write_batch
 
 # Rows this many days behind the newest event seen so far still pair.
 MAX_LATENESS_DAYS = 200
@@ -112,29 +112,82 @@ def paid_search_calls(raw_calls: DataFrame, call_mapping: DataFrame) -> DataFram
     return paid_call_channels(calls, call_mapping, PAID_SEARCH)
 
 
-def daily_paid_touch_updates(raw_calls: DataFrame, call_mapping: DataFrame) -> DataFrame:
-    """Paid-search calls and distinct callers per call day and placement, with a watermark.
+def paid_caller_counts(raw_calls: DataFrame, call_mapping: DataFrame) -> DataFrame:
+    """Paid-search calls per arrival day, call day, placement and caller.
 
-    Spark drops a row whose event time is at or before the watermark.  A day
-    is late only once it is more than ``CLOSE_AFTER_DAYS`` whole days behind
-    the newest call day, so the delay is one day longer than that.
+    ``arrival`` is the UTC day of ``ingested_at``.  Callers stay rows, so no
+    group holds the list of a busy day's phones.
     """
-    calls = paid_search_calls(raw_calls, call_mapping).withColumn("event_day", _day_instant("call_date"))
-    watermarked = calls.withWatermark("event_day", f"{CLOSE_AFTER_DAYS + 1} days")
-    counts = watermarked.groupBy("event_day", "placement").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.size(F.collect_set("customer_phone")).cast("bigint").alias("callers"),
+    calls = cleaning.typed_calls(raw_calls, closed_months_only=False, keep_ingested=True)
+    paid = paid_call_channels(calls, call_mapping, PAID_SEARCH).withColumn("arrival", utc_date("ingested_at"))
+    return paid.groupBy("arrival", "call_date", "placement", "customer_phone").agg(F.count(F.lit(1)).alias("calls"))
+
+
+def newest_call_days(counts: DataFrame) -> DataFrame:
+    """The newest call day among the calls of each arrival day; rows without an arrival day don't count."""
+    return counts.where(F.col("arrival").isNotNull()).groupBy("arrival").agg(F.max("call_date").alias("newest"))
+
+
+def on_time(counts: DataFrame, newest: DataFrame, days: int = CLOSE_AFTER_DAYS) -> DataFrame:
+    """Drop calls whose day had closed before the day they arrived.
+
+    A day is closed for an arrival day once it is more than ``days`` days
+    behind the newest call day of all earlier arrival days in ``newest``
+    (several rows per arrival day are fine).  ``newest`` has a row or so per
+    calendar day, so one ordered window over it stays small at any volume.
+    """
+    earlier = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = newest.groupBy("arrival").agg(F.max("newest").alias("newest"))
+    closed = per_day.select(
+        F.col("arrival").alias("mark_day"), F.date_sub(F.max("newest").over(earlier), int(days)).alias("closed_before")
     )
-    return counts.select(F.date_from_unix_date((F.unix_seconds("event_day") / 86400).cast("int")).alias("call_date"), "placement", "calls", "callers")
+    marked = counts.join(closed, F.col("arrival") == F.col("mark_day"), "left")
+    kept = marked.where(F.col("closed_before").isNull() | (F.col("call_date") >= F.col("closed_before")))
+    return kept.select(*counts.columns)
+
+
+def start_daily_paid_touches(
+    raw_calls: DataFrame, call_mapping: DataFrame, counts_sink: str, newest_sink: str, checkpoint: str
+) -> StreamingQuery:
+    """Append each micro-batch's on-time calls, judging every arrival day by the days before it.
+
+    A micro-batch may hold any number of arrival days, as long as exports
+    land in arrival order.  The newest call days of earlier micro-batches are
+    read back from ``newest_sink``; a replayed micro-batch ignores what later
+    ones wrote, so it writes the same rows again.
+    """
 
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        counts = paid_caller_counts(batch, call_mapping).persist()
+        try:
+            write_batch(newest_call_days(counts), newest_sink, batch_id)
+            newest = read_batches(batch.sparkSession, newest_sink).where(F.col(BATCH_COLUMN) <= batch_id)
+            write_batch(on_time(counts, newest), counts_sink, batch_id)
+        finally:
+            counts.unpersist()
 
-def start_daily_paid_touches(raw_calls: DataFrame, call_mapping: DataFrame, updates_sink: str, checkpoint: str) -> StreamingQuery:
-    writer = (
-        daily_paid_touch_updates(raw_calls, call_mapping)
-        .writeStream.outputMode("update")
-        .foreachBatch(batch_writer(updates_sink))
+    return run_until_caught_up(raw_calls.sparkSession, raw_calls.writeStream.foreachBatch(_write), checkpoint)
+
+
+def daily_paid_touches(counts: DataFrame) -> DataFrame:
+    """Calls and distinct callers per call day and placement, from the counts written so far."""
+    return counts.groupBy("call_date", "placement").agg(
+        F.sum("calls").alias("calls"), F.countDistinct("customer_phone").alias("callers")
     )
-    return run_until_caught_up(raw_calls.sparkSession, writer, checkpoint)
+
+
+# ---------------------------------------------------------------- current jobs
+
+
+def start_current_jobs(raw_jobs: DataFrame, business_units: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Append each micro-batch's winning version per job to the jobs table's log.
+
+    A merge costs what its export holds, whatever the table's size; readers
+    take the winner over the log (:func:`jobs_history.latest_versions`).
+    The winner rule is a maximum, so order and repeats of exports don't matter.
+    """
+    writer = raw_jobs.writeStream.foreachBatch(batch_writer(sink, lambda b: jobs_history.current_jobs(b, business_units)))
+    return run_until_caught_up(raw_jobs.sparkSession, writer, checkpoint)
 
 
 # ---------------------------------------------------------------- call and job pairs
@@ -204,11 +257,15 @@ def start_call_job_matches(
 __all__ = [
     "call_job_pairs",
     "call_volume_updates",
-    "daily_paid_touch_updates",
+    "daily_paid_touches",
+    "newest_call_days",
+    "on_time",
+    "paid_caller_counts",
     "paid_search_calls",
     "start_call_job_matches",
     "start_call_volume_hourly",
     "start_clean_calls",
     "start_clean_forms",
+    "start_current_jobs",
     "start_daily_paid_touches",
 ]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.plans.cleaning import CALLS_CLEAN_COLUMNS, FORMS_CLEAN_COLUMNS
+from touchledger.plans.jobs_history import latest_versions
 from touchledger.streaming import jobs
 from touchledger.streaming.sinks import BATCH_COLUMN, latest_per_key, read_batches, read_landed
 
@@ -48,17 +49,21 @@ def call_volume_hourly(spark: SparkSession, landed_calls: str, out: str, max_fil
 
 
 def daily_paid_touches(
-    spark: SparkSession, landed_calls: str, call_mapping: DataFrame, out: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landed_calls: str, call_mapping: DataFrame, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the daily paid-search call count stream; return the count per call day and placement.
-
-    With one landed file per arrival day and ``max_files_per_trigger=1`` each
-    micro-batch is one day of arrivals, which is what the watermark is measured in.
-    """
+    """Run the daily paid-search call count stream; return the count per call day and placement."""
     raw = read_landed(spark, landed_calls, "raw_calls", max_files_per_trigger)
-    jobs.start_daily_paid_touches(raw, call_mapping, f"{out}/updates", f"{out}/checkpoint")
-    updates = read_batches(spark, f"{out}/updates")
-    return latest_per_key(updates, ["call_date", "placement"]).select("call_date", "placement", "calls", "callers")
+    jobs.start_daily_paid_touches(raw, call_mapping, f"{out}/counts", f"{out}/newest", f"{out}/checkpoint")
+    return jobs.daily_paid_touches(read_batches(spark, f"{out}/counts"))
+
+
+def current_jobs(
+    spark: SparkSession, landed_jobs: str, business_units: DataFrame, out: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Merge job exports landed since the last run; return one current row per job."""
+    raw = read_landed(spark, landed_jobs, "raw_jobs", max_files_per_trigger)
+    jobs.start_current_jobs(raw, business_units, f"{out}/versions", f"{out}/checkpoint")
+    return latest_versions(read_batches(spark, f"{out}/versions"))
 
 
 def call_job_matches(

@@ -74,8 +74,9 @@ def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoin
     source's per-trigger limits ask for, then stops; a scheduled run of this
     picks up where the checkpoint left off.  Batches without new rows, which
     Spark otherwise runs after each watermark move only to evict state, are
-    skipped: the watermark still advances between data batches, so which
-    rows count as late is unchanged, and eviction happens in the next batch.
+    skipped: eviction happens in the next batch with rows, and until then a
+    late row may still be taken, so a watermark bounds state here and isn't
+    an exact rule for which rows count.
     """
     before = spark.conf.get(_NO_DATA_BATCHES)
     spark.conf.set(_NO_DATA_BATCHES, "false")
