@@ -79,3 +79,15 @@ def test_first_and_last_follow_touch_order(spark):
     assert decay == {k: pytest.approx(v / total) for k, v in w.items()}
     paths = A.touch_paths_per_job(t).collect()
     assert [(p.path_text, p.touches, p.days_span) for p in paths] == [("P1 > P3 > P2", 3, 21)]
+
+
+def test_model_comparison_sums_every_model(spark):
+    touches, _ = _touches(spark)
+    want = defaultdict(lambda: [0.0, set()])
+    for model in ("first_touch", "last_touch", "linear", "time_decay", "position_based"):
+        for r in getattr(A, f"{model}_attribution")(touches).collect():
+            row = want[model, r.placement, r.search_keyword]
+            row[0] += float(r.credit or 0)
+            row[1].add(r.job_id)
+    got = {(r.model, r.placement, r.search_keyword): (r.credit or 0.0, r.jobs) for r in A.attribution_model_comparison(touches).collect()}
+    assert got == {k: (pytest.approx(credit, abs=1e-6), len(jobs)) for k, (credit, jobs) in want.items()}

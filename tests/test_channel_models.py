@@ -7,6 +7,8 @@ import math
 import random
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from touchledger.plans import channel_models as M
@@ -63,3 +65,20 @@ def test_markov_removal_effects(spark):
     assert got["B"].removal_effect == pytest.approx(effect_b)
     assert got["A"].share + got["B"].share == pytest.approx(1.0)
     assert float(got["A"].credited_revenue + got["B"].credited_revenue) == pytest.approx(1500.0)
+
+
+def test_removal_effects_match_solving_without_each_placement():
+    rnd = random.Random(3)
+    names = [f"p{i}" for i in range(6)]
+    rows = [(f, t, rnd.randint(1, 9)) for f in ["(start)", *names] for t in [*names, "(conversion)", "(null)"]]
+    counts = pd.DataFrame(rows, columns=["from_state", "to_state", "transitions"])
+
+    def conversion_without(removed):
+        kept = ["(start)", *[n for n in names if n != removed]]
+        table = counts.pivot(index="from_state", columns="to_state", values="transitions")
+        p = table.div(table.sum(axis=1), axis=0)
+        q = p.reindex(index=kept, columns=kept).fillna(0).to_numpy()
+        return np.linalg.solve(np.eye(len(kept)) - q, p.loc[kept, "(conversion)"].to_numpy())[0]
+
+    want = [1 - conversion_without(n) / conversion_without(None) for n in names]
+    assert M.removal_effects(counts, names) == pytest.approx(want)

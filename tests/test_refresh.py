@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, timezone
 
-from touchledger.plans import cleaning, refresh
+from touchledger.plans import cleaning, refresh, roas
 from touchledger.sources import Sources
 
 AS_OF = "2024-12-15"
@@ -42,3 +42,29 @@ def test_late_rows_quarantine_keeps_repeats(spark, data_root, scratch_dir):
         if len(str(y)) == 4 and (r.ingested_at.astimezone(timezone.utc).date() - event).days > 7:
             want += 1
     assert got.where("table_name = 'raw_jobs'").count() == want
+
+
+def test_roas_table_is_replaced_sorted_and_takes_parameters(spark, data_root, scratch_dir):
+    s = Sources(spark, f"{data_root}/sf0.001")
+    target = f"{scratch_dir}/roas"
+
+    def write(**settings):
+        return refresh.refresh_paid_search_roas(s, target, as_of=AS_OF, **settings)
+
+    first = _bag(write())
+    whole = write()
+    assert _bag(whole) == first
+    days = [r.date for r in whole.select("date").collect()]
+    assert len(days) > 100 and days == sorted(days, key=lambda d: (d is not None, d))
+    spend = write(since="2024-06-01", window=7).where("job_id IS NULL")
+    assert {r.lookback_window for r in spend.select("lookback_window").distinct().collect()} == {"7"}
+    assert min(r.date for r in spend.select("date").collect()) >= date(2024, 6, 1)
+    assert write(account="nobody").where("job_id IS NULL").count() == 0
+
+
+def test_shards_are_stacked_with_their_repeats(spark, data_root, scratch_dir):
+    units = Sources(spark, f"{data_root}/odd").read("business_units")
+    for month in ("01", "02"):
+        units.write.parquet(f"{scratch_dir}/units_{month}")
+    stacked = Sources(spark, paths={"business_units": f"{scratch_dir}/units_*"}).read("business_units")
+    assert _bag(stacked) == _bag(units) + _bag(units)

@@ -1,4 +1,4 @@
-"""Every report runs over the small sample tables, odd rows included, with a stable schema."""
+"""Every report computes all its columns over odd rows, with the schema it has on regular ones."""
 
 from __future__ import annotations
 
@@ -35,5 +35,5 @@ def test_report_runs_on_odd_rows(spark, data_root, name):
     fn = getattr(E, name)
     df = fn(spark, odd)
     assert len(set(df.columns)) == len(df.columns)
-    assert df.count() >= 0
+    df.write.format("noop").mode("overwrite").save()
     assert fn(spark, small).schema == df.schema

@@ -81,15 +81,9 @@ def clean_forms(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def paid_search_roas(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _src(spark, source_dir)
-    return roas.paid_search_roas(
-        _jobs(s),
-        _calls(s),
-        _forms(s),
-        s.read("keyword_metrics"),
-        s.read("keyword_conversions"),
-        s.read("business_units"),
-    )
+    """Replace the ROAS table in the shared folder; see :func:`refresh.refresh_paid_search_roas` for its parameters."""
+    target = f"{_output_root(spark, source_dir)}/paid_search_roas"
+    return refresh.refresh_paid_search_roas(_src(spark, source_dir), target, as_of=run_date())
 
 
 def keyword_facts(spark: SparkSession, source_dir: str) -> DataFrame:

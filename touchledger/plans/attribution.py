@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.money import MEASURE
-from touchledger.operators.stacking import stack
 from touchledger.plans.roas import DEFAULT_DAYS, paid_calls, paid_forms
 
 TOUCH_COLUMNS = ("touch_type", "touch_date", "touch_time", "utm_term", "gclid", "touch_placement")
@@ -97,29 +96,35 @@ def linear_attribution(touches: DataFrame) -> DataFrame:
     )
 
 
-def time_decay_attribution(touches: DataFrame, half_life_days: float = 7.0) -> DataFrame:
-    """Shares proportional to ``2 ** (-lag / half_life_days)``: recent touches earn more."""
+def _decay_share(half_life_days: float = 7.0) -> Column:
     weight = F.pow(F.lit(2.0), -F.col("lag_days").cast("double") / F.lit(float(half_life_days)))
-    t = touches.withColumn("__w", weight)
-    t = _shared(t, F.col("__w") / F.sum("__w").over(Window.partitionBy("job_id")))
-    return t.select(
-        "job_id", "position", "touch_type", "touch_date", F.col("lag_days").cast("int").alias("lag_days"),
-        F.col("utm_term").alias("search_keyword"), F.col("touch_placement").alias("placement"), "share", "credit",
-    )
+    return weight / F.sum(weight).over(Window.partitionBy("job_id"))
 
 
-def position_based_attribution(touches: DataFrame, ends: float = 0.4) -> DataFrame:
-    """``ends`` to the first and to the last touch, the rest split over the touches between."""
+def _position_share(ends: float = 0.4) -> Column:
     n = F.col("touches")
     pos = F.col("position")
     middle = (F.lit(1.0) - 2 * F.lit(ends)) / (n - 2)
-    share = (
+    return (
         F.when(n == 1, F.lit(1.0))
         .when(n == 2, F.lit(0.5))
         .when((pos == 1) | (pos == n), F.lit(ends))
         .otherwise(middle)
     )
-    t = _shared(touches, share)
+
+
+def time_decay_attribution(touches: DataFrame, half_life_days: float = 7.0) -> DataFrame:
+    """Shares proportional to ``2 ** (-lag / half_life_days)``: recent touches earn more."""
+    t = _shared(touches, _decay_share(half_life_days))
+    return t.select(
+        "job_id", "position", "touch_type", "touch_date", F.col("lag_days").cast("int").alias("lag_days"),
+        F.col("utm_term").alias("search_keyword"), F.col("touch_placement").alias("placement"), "share", "credit",
+    )
+
+
+def position_based_attribution(touches: DataFrame, ends: float = 0.4) -> DataFrame:
+    """``ends`` to the first and to the last touch, the rest split over the touches between."""
+    t = _shared(touches, _position_share(ends))
     return t.select(
         "job_id", "position", "touch_type", "touch_date", F.col("utm_term").alias("search_keyword"),
         F.col("touch_placement").alias("placement"), "share", "credit",
@@ -127,22 +132,29 @@ def position_based_attribution(touches: DataFrame, ends: float = 0.4) -> DataFra
 
 
 def attribution_model_comparison(touches: DataFrame) -> DataFrame:
-    """Credit per placement and keyword under each model, side by side."""
-    models = {
-        "first_touch": first_touch_attribution(touches),
-        "last_touch": last_touch_attribution(touches),
-        "linear": linear_attribution(touches),
-        "time_decay": time_decay_attribution(touches),
-        "position_based": position_based_attribution(touches),
+    """Credit per placement and keyword under each model, side by side.
+
+    One pass over the touches: every touch gets its share under each model
+    (NULL where a model leaves it out).  Shares are summed within a job first,
+    where its touches already lie together, so each job counts once.
+    """
+    pos = F.col("position")
+    shares = {
+        "first_touch": F.when(pos == 1, F.lit(1.0)),
+        "last_touch": F.when(pos == F.col("touches"), F.lit(1.0)),
+        "linear": F.lit(1.0) / F.col("touches"),
+        "time_decay": _decay_share(),
+        "position_based": _position_share(),
     }
-    rows = stack(
-        [
-            df.select(F.lit(name).alias("model"), "placement", "search_keyword", F.col("credit").cast("double").alias("credit"), "job_id")
-            for name, df in models.items()
-        ]
+    per_job = (
+        touches.withColumns(shares)
+        .groupBy("job_id", F.col("touch_placement").alias("placement"), F.col("utm_term").alias("search_keyword"))
+        .agg(F.max(F.col("jobs_total_revenue").cast("double")).alias("revenue"), *[F.sum(m).alias(m) for m in shares])
     )
-    return rows.groupBy("model", "placement", "search_keyword").agg(
-        F.sum("credit").cast("double").alias("credit"), F.countDistinct("job_id").alias("jobs")
+    models = F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("share")) for m in shares])
+    credited = per_job.select("*", F.inline(models)).where(F.col("share").isNotNull())
+    return credited.groupBy("model", "placement", "search_keyword").agg(
+        F.sum(F.col("revenue") * F.col("share")).alias("credit"), F.count(F.lit(1)).alias("jobs")
     )
 
 

@@ -12,10 +12,10 @@ distinct placements -- the exact Shapley value, with no enumeration of the
 Markov: paths start, pass through placements and end in a booked job or in
 nothing.  Job paths are the ordered touches of each job; a paid touch that
 no job followed is a path of one step that ends in nothing.  Transition
-counts are aggregated on the cluster; only the small matrix over distinct
-placements (checked against ``MAX_STATES``) is solved on the driver.  The
-removal effect of a placement is the share of conversion probability lost
-when every path through it fails.
+counts are aggregated on the cluster; the driver inverts one matrix over the
+distinct placements, which the mapping tables list and no number of calls
+adds to.  The removal effect of a placement is the share of conversion
+probability lost when every path through it fails.
 """
 
 from __future__ import annotations
@@ -36,9 +36,6 @@ START = "(start)"
 CONVERSION = "(conversion)"
 NULL = "(null)"
 
-# Most distinct placements the transition matrix may hold.
-MAX_STATES = 2_000
-
 
 def _placement() -> F.Column:
     return F.coalesce(F.col("touch_placement"), F.lit(NO_PLACEMENT))
@@ -98,27 +95,26 @@ def path_transitions(
     )
 
 
-def _conversion_probability(states: list[str], counts: pd.DataFrame, removed: str | None) -> float:
-    idx = {s: i for i, s in enumerate(states)}
-    n = len(states)
-    q = np.zeros((n, n))
-    r = np.zeros(n)
-    totals = counts.groupby("from_state")["transitions"].sum()
-    for f, t, c in counts.itertuples(index=False):
-        if f == removed:
-            continue
-        p = c / totals[f]
-        if t == CONVERSION:
-            r[idx[f]] += p
-        elif t == NULL or t == removed:
-            continue
-        else:
-            q[idx[f], idx[t]] += p
-    if removed is not None:
-        q[idx[removed], :] = 0.0
-        r[idx[removed]] = 0.0
-    x = np.linalg.solve(np.eye(n) - q, r)
-    return float(x[idx[START]])
+def removal_effects(counts: pd.DataFrame, placements: list[str]) -> np.ndarray:
+    """Share of conversions that pass through each placement, in the order of ``placements``.
+
+    With expected visits ``V = (I - Q)^-1`` over the passing states, a path
+    from the start ever reaches ``p`` with probability ``V[start, p] / V[p, p]``
+    and from there converts with ``p``'s own probability.
+    """
+    states = pd.Index([START, *placements])
+    p = counts.transitions / counts.groupby("from_state").transitions.transform("sum")
+    source, target = states.get_indexer(counts.from_state), states.get_indexer(counts.to_state)
+    inner = target >= 0
+    q = np.zeros((len(states), len(states)))
+    np.add.at(q, (source[inner], target[inner]), p[inner])
+    wins = (counts.to_state == CONVERSION).to_numpy()
+    direct = np.bincount(source[wins], weights=p[wins], minlength=len(states))
+    visits = np.linalg.inv(np.eye(len(states)) - q)
+    converts = visits @ direct
+    if converts[0] <= 0:
+        return np.zeros(len(placements))
+    return (visits[0] / visits.diagonal() * converts / converts[0])[1:]
 
 
 def markov_chain_attribution(transitions: DataFrame, revenue: DataFrame) -> DataFrame:
@@ -128,10 +124,6 @@ def markov_chain_attribution(transitions: DataFrame, revenue: DataFrame) -> Data
     row per attributed job with ``jobs_total_revenue``.
     """
     spark = transitions.sparkSession
-    states_df = transitions.select(F.col("from_state").alias("s")).union(transitions.select("to_state")).distinct()
-    n_states = states_df.count()
-    if n_states > MAX_STATES:
-        raise ValueError(f"{n_states} chain states exceed the limit of {MAX_STATES}")
     counts = transitions.toPandas()
     schema = StructType(
         [
@@ -145,9 +137,7 @@ def markov_chain_attribution(transitions: DataFrame, revenue: DataFrame) -> Data
     if counts.empty or not placements:
         credit = spark.createDataFrame([], schema)
     else:
-        states = [START] + placements
-        base = _conversion_probability(states, counts, None)
-        effects = {p: (1.0 - _conversion_probability(states, counts, p) / base) if base > 0 else 0.0 for p in placements}
+        effects = dict(zip(placements, removal_effects(counts, placements).tolist()))
         total = sum(effects.values())
         inflow = counts[counts.to_state.isin(placements)].groupby("to_state")["transitions"].sum()
         rows = [

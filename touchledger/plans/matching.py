@@ -111,7 +111,8 @@ def match_jobs_to_touches(
     the output is distinct without comparing pairs again.
     """
     jt = _job_tokens(jobs)
-    tt = _touch_tokens(filter_media(touches, media), email_prefix_for_calls)
+    # Only day, placement and geography are reported, so a busy contact's repeats needn't be joined.
+    tt = _touch_tokens(filter_media(touches, media), email_prefix_for_calls).distinct()
     pairs = lookback_join(
         jt,
         tt,

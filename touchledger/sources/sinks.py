@@ -16,7 +16,8 @@ def shared_root(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir``.  When that is unset (a
     laptop session), the session's warehouse folder is used and registered as
-    the checkpoint folder, so every executor sees the same place.
+    the checkpoint folder.  On a cluster that folder may be one machine's own,
+    so an unset checkpoint folder is an error there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(_CHECKPOINT_CONF, None) or sc.getConf().get(_CHECKPOINT_CONF, None)
@@ -27,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_CONF} to a folder that all executors share")
     fallback = spark.conf.get(_WAREHOUSE_CONF).rstrip("/") + "/touchledger"
     sc.setCheckpointDir(fallback + "/checkpoints")
     return fallback

@@ -46,7 +46,10 @@ class Sources:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.path(name), SCHEMAS[name])
+        path = self.path(name)
+        if path.endswith("*"):
+            return scan_shards(self.spark, path[:-1], SCHEMAS[name])
+        return scan_table(self.spark, path, SCHEMAS[name])
 
     def with_paths(self, **paths: str) -> "Sources":
         merged = dict(self.paths)
