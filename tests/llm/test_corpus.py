@@ -218,6 +218,16 @@ def test_pieces_equal_the_library_and_decode(docs, rows, nothing):
     assert pieces.encode_pieces(nothing, model).collect() == []
 
 
+def test_runs_of_blanks_equal_the_library(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    texts = ["a" + " " * n + "of the" for n in (1, 7, 15, 16, 17, 31, 33, 50, 70)]
+    got = pieces.encode_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), pieces.Pieces.load(path))
+    assert {r.text: r.piece_ids for r in got.collect()} == {t: library.encode(t) for t in texts}
+
+
 def test_unigram_path_has_the_highest_score(spark):
     model = pieces.Pieces({"▁": (300, -3.0), "a": (301, -2.0), "b": (302, -2.5), "ab": (303, -3.0), "ba": (304, -2.1), "▁a": (305, -4.0), "aba": (306, -6.0)}, 0, merging=False)
 

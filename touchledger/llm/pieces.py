@@ -4,10 +4,12 @@ Texts are cut into words before each run of blanks, which no piece crosses.
 Each distinct word is encoded once: its substrings up to the longest piece are
 joined with the table of pieces, which gives the word's lattice, and a fold
 over the lattice picks the path.  A unigram model's path is the one with the
-highest total score (Viterbi).  A merging (BPE) model's path is found by
-merging, again and again, the best-scored edge over two neighbouring parts,
-the leftmost of equals.  The set of places where a word is still cut is kept
-as the bits of one number.
+highest total score (Viterbi).  A merging (BPE) model's path is found by going
+once over the edges, best score first and leftmost of equals, and merging each
+that covers two neighbouring parts.  One pass is enough because a model learns
+a piece after its parts; the few words with a piece for which that doesn't hold
+are merged with a queue instead.  The set of places where a word is still cut
+is kept as the bits of one number.
 
 Documents are dealt into chunks of bounded size; each chunk gets the encoded
 words that occur in it, so no vocabulary is ever sent everywhere.  Characters
@@ -20,6 +22,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import pandas as pd
@@ -58,6 +61,21 @@ class Pieces:
             raise ValueError("a piece joins words across a blank, so texts can't be cut into words")
         return cls(scored, model.piece_to_id("<0x00>"), merging)
 
+    @cached_property
+    def unordered(self) -> list[str]:
+        """Pieces that one pass over their own edges, best score first, doesn't make whole."""
+        return [p for p in self.scored if len(p) > 1 and not self._made_in_order(p)]
+
+    def _made_in_order(self, piece: str) -> bool:
+        size = len(piece)
+        spans = ((b, e) for b in range(size) for e in range(b + 2, size + 1) if piece[b:e] in self.scored)
+        cuts = set(range(size + 1))
+        for b, e in sorted(spans, key=lambda x: (-self.scored[piece[x[0]:x[1]]][1], x)):
+            inner = cuts.intersection(range(b + 1, e))
+            if b in cuts and e in cuts and len(inner) == 1:
+                cuts -= inner
+        return len(cuts) == 2
+
 
 def words_of(text: str | None) -> list[str]:
     """The text's words, each with the blanks before it; a blank is put before the first."""
@@ -72,13 +90,13 @@ def _byte_ids(char: Column, first_byte: int) -> Column:
 
 
 def _merged(edges: Column, size: Column) -> Column:
-    """The cuts left when no edge over two neighbouring parts is left; edges come best first."""
+    """The cuts left after merging every edge that covers two neighbouring parts when its turn comes; edges come best first."""
 
-    def merge(cuts: Column, _: Column) -> Column:
-        open_ = F.filter(edges, lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inner"])) == 1))
-        return cuts.bitwiseAND(F.bitwise_not(F.coalesce(F.get(open_, 0)["inner"], F.lit(0).cast("long"))))
+    def merge(cuts: Column, e: Column) -> Column:
+        inner = cuts.bitwiseAND(e["inner"])
+        return F.when((F.bit_count(inner) == 1) & (cuts.bitwiseAND(e["ends"]) == e["ends"]), cuts.bitwiseXOR(inner)).otherwise(cuts)
 
-    return F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), F.expr("shiftleft(1L, size + 1) - 1"), merge)
+    return F.aggregate(edges, F.expr("shiftleft(1L, size + 1) - 1"), merge)
 
 
 def _likeliest(edges: Column, size: Column) -> Column:
@@ -102,7 +120,10 @@ def _likeliest(edges: Column, size: Column) -> Column:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word, ids`` of distinct words of up to ``LATTICE_CHARS`` characters, each starting with a blank."""
+    """``word, ids`` of distinct words of up to ``LATTICE_CHARS`` characters, each starting with a blank.
+
+    For a merging model, words must not hold one of its ``unordered`` pieces.
+    """
     spark = words.sparkSession
     longest = max(map(len, pieces.scored), default=1)
     # As many rows as the model has pieces.
@@ -118,13 +139,16 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges")).withColumn("size", size)
     path = (_merged if pieces.merging else _likeliest)(F.col("edges"), F.col("size"))
     cut = lattice.withColumn("cuts", path)
+    on_path = F.filter("edges", lambda e: (F.col("cuts").bitwiseAND(e["inner"]) == 0) & (F.col("cuts").bitwiseAND(e["ends"]) == e["ends"]))
+    taken = cut.select("word", "size", "cuts", F.array_sort(F.transform(on_path, lambda e: F.struct(e["begin"], e["id"]))).alias("taken"))
     starts = F.filter(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.getbit(F.col("cuts"), i) == 1)
 
     def ids_at(begin: Column) -> Column:
-        taken = F.filter("edges", lambda e: (e["begin"] == begin) & (F.col("cuts").bitwiseAND(e["ends"]) == e["ends"]) & (F.col("cuts").bitwiseAND(e["inner"]) == 0))
-        return F.when(F.size(taken) > 0, F.array(F.get(taken, 0)["id"])).otherwise(_byte_ids(F.substring(F.col("word"), begin + 1, F.lit(1)), pieces.first_byte))
+        found = F.filter("taken", lambda e: e["begin"] == begin)
+        return F.when(F.size(found) > 0, F.array(F.get(found, 0)["id"])).otherwise(_byte_ids(F.substring(F.col("word"), begin + 1, F.lit(1)), pieces.first_byte))
 
-    return cut.select("word", F.flatten(F.transform(starts, ids_at)).alias("ids"))
+    whole = F.size("taken") == F.bit_count("cuts") - 1
+    return taken.select("word", F.when(whole, F.col("taken.id")).otherwise(F.flatten(F.transform(starts, ids_at))).alias("ids"))
 
 
 def merge_long(word: str, pieces: Pieces) -> list[int]:
@@ -161,6 +185,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") ->
     chunks = max(1, -(-(kept.agg(F.sum(F.length("text"))).first()[0] or 0) // CHUNK_CHARS))
     dealt = kept.withColumn("_chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id() if "doc_id" not in kept.columns else F.col("doc_id"), F.length("text")), F.lit(chunks)))
     dealt = dealt.repartition(chunks, "_chunk")
+    unordered = pieces.unordered
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, set[str]] = {}
@@ -168,7 +193,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") ->
             for chunk, text in zip(batch["_chunk"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 held.setdefault(chunk, set()).update(words_of(text))
         for chunk, words in held.items():
-            short = [w for w in words if len(w) <= LATTICE_CHARS]
+            short = [w for w in words if len(w) <= LATTICE_CHARS and not any(p in w for p in unordered)]
             yield pa.RecordBatch.from_pydict({"_chunk": pa.array([chunk] * len(short), pa.int64()), "word": pa.array(short, pa.string())})
 
     # Small partitions: a word's lattice takes much more room than the word.
@@ -183,7 +208,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") ->
         for text in texts["text"].to_pylist():
             words = words_of(text)
             for word in words:
-                if word not in ids:  # too long for the lattice
+                if word not in ids:  # not one for the lattice
                     ids[word] = merge_long(word, pieces)
             made.append(list(chain.from_iterable(map(ids.__getitem__, words))))
         return texts.drop_columns(["_chunk"]).append_column(column, pa.array(made, pa.list_(pa.int32())))
