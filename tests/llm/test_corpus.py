@@ -148,13 +148,22 @@ def test_languages_of_held_out_documents(docs, rows, nothing):
     assert language.identify_languages(nothing).collect() == []
 
 
-def test_a_round_keeps_every_source_within_a_block():
-    parts = [5, 3, 1, 11]
-    order, seen = mixing.round_of(parts), [0, 0, 0, 0]
-    for slot, source in enumerate(order, 1):
-        seen[source] += 1
-        assert all(abs(n - slot * p / 20) < 1 for n, p in zip(seen, parts, strict=True))
-    assert seen == parts
+def test_mixing_keeps_every_source_within_two_documents(spark):
+    parts = {"a": 5, "b": 3, "c": 1, None: 11}
+    made = [(i, s) for i, s in enumerate(s for s, p in parts.items() for _ in range(20 * p))]
+    seen = dict.fromkeys(parts, 0)
+    for at, r in enumerate(mixing.mix_sources(spark.createDataFrame(made, "doc_id long, source string"), parts).collect(), 1):
+        seen[r.source] += 1
+        assert all(abs(n - at * parts[s] / 20) < 2 for s, n in seen.items())
+    assert seen == {s: 20 * p for s, p in parts.items()}
+
+
+def test_many_small_sources_have_weights_of_their_own(spark):
+    sources = [f"large{i % 7}" for i in range(700)] + [f"small{i}" for i in range(300)]
+    got = mixing.mixed_documents(spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string")).collect()
+    small = [r.source.startswith("small") for r in got]
+    # A source of one document weighs 1, one of a hundred weighs 10: the small ones are 300 of the first 370.
+    assert sum(small) == 300 and abs(sum(small[:185]) - 150) < 15 and sum(small[:380]) == 300
 
 
 def test_mixing_keeps_every_document(docs, rows, nothing):

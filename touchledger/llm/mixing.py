@@ -1,110 +1,66 @@
-"""Mixing sources to target weights by Pfair scheduling.
-
-Each source's documents are shuffled and cut into blocks of equal size.  A
-source with share w of the mix gives its j-th block a release time
-``floor((j - 1) / w)`` and a deadline ``ceil(j / w)``; of the blocks released,
-the one with the earliest deadline comes next.  So at any point of the order
-every source is less than one block from its target.
-
-Weights are whole parts, so the schedule repeats after as many blocks as there
-are parts: one *round*.  Only a round is scheduled; each block finds its place
-by its number.  When a source runs out, the later rounds are scheduled anew
-for the others.  Every document appears exactly once.
+"""Mixing sources to target weights by Pfair windows.
+
+Each source's documents are shuffled and cut into blocks of equal size.  Time
+is counted in rounds: in one round, a source of weight w gives w blocks, so
+its j-th block has the release time ``(j - 1) / w`` and the deadline ``j / w``.
+Every block comes at the same point between the two, which a hash of the
+source's name chooses, and the blocks of all sources are sorted by that time.
+
+So at any time every source is less than one block from its target, and
+sources of like weight don't come in step.  When a source runs out, the others
+go on in their proportions.  A block's time depends on its own source only:
+there may be any number of sources, of any size.  Every document appears
+exactly once.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.sources.sinks import ensure_checkpoint_dir
-
-BLOCK_DOCUMENTS = 100
-
-# Parts in a round when weights are derived from the sources' sizes.
-PARTS = 200
-
-
-def round_of(parts: Sequence[int]) -> list[int]:
-    """The source (its index) of each block in one round, earliest deadline first; ties go to the lower index."""
-    total = sum(parts)
-    releases = sorted((j * total // p, -(-(j + 1) * total // p), i) for i, p in enumerate(parts) for j in range(p))
-    order, ready, at = [], [], 0
-    for slot in range(total):
-        while at < len(releases) and releases[at][0] <= slot:
-            heapq.heappush(ready, releases[at][1:])
-            at += 1
-        order.append(heapq.heappop(ready)[1])
-    return order
+# Columns that hold a document's place in the mix; rows that agree in all of them go by source.
+ORDER = ("mix_round", "mix_slot", "mix_place")
 
 
-def tempered_parts(sizes: Mapping[str | None, int], power: float = 0.5) -> dict[str | None, int]:
-    """Weights that grow with a power of the sources' sizes, in whole parts of about ``PARTS``."""
-    raised = {s: n**power for s, n in sizes.items() if n}
-    total = sum(raised.values())
-    return {s: max(1, round(PARTS * r / total)) for s, r in raised.items()}
-
-
-def source_sizes(docs: DataFrame) -> dict[str | None, int]:
-    """Documents per source, for those with at least one in ``PARTS`` of all (so ``PARTS`` sources at most)."""
-    total = docs.count()
-    held = docs.groupBy("source").count().where(F.col("count") * PARTS >= total)
-    return {r["source"]: r["count"] for r in held.collect()}
-
-
-def mix_sources(docs: DataFrame, parts: Mapping[str | None, int], others: int = 1, block: int = BLOCK_DOCUMENTS) -> DataFrame:
+def mix_sources(docs: DataFrame, parts: Mapping[str | None, float] | None = None, others: float = 1, block: int = 1) -> DataFrame:
     """``docs`` with ``mix_round, mix_slot, mix_place``, sorted by them; columns of those names are replaced.
 
-    ``docs`` has ``doc_id`` and ``source``.  ``parts`` gives the weights; all
-    sources it doesn't name, null included, are mixed as one with ``others``
-    parts.  Within a source, documents come in an order shuffled by their id.
+    ``docs`` has ``doc_id`` and ``source``; a null source is one like any
+    other.  ``parts`` gives the weights, and each source that it doesn't name
+    has the weight ``others``.  Without ``parts``, weights are the square
+    roots of the sources' sizes.  ``block`` documents of a source come
+    together.  Within a source, documents come in an order shuffled by their id.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    names = sorted((s for s, p in parts.items() if p > 0), key=lambda s: (s is None, s))
-    weights = [parts[s] for s in names] + [max(1, others)]
-    group = F.lit(len(names))
-    for i, name in enumerate(names):
-        group = F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(i)).otherwise(group)
-    kept = docs.drop("mix_round", "mix_slot", "mix_place")
-    keyed = kept.withColumns({"_source": group, "_shuffled": F.xxhash64("doc_id", F.lit(11))})
+    kept = docs.drop(*ORDER)
+    name = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))  # never null, so that it can be joined on
+    keyed = kept.withColumns({"_source": name, "_shuffled": F.xxhash64("doc_id", F.lit(11))})
 
     # Number each source's documents without bringing a source together: count by slices of the shuffle, then within.
     slices = max(1, -(-docs.count() // 20_000))
     keyed = keyed.withColumn("_slice", F.shiftrightunsigned("_shuffled", 33) % slices)
-    counts = keyed.groupBy("_source", "_slice").count().checkpoint()
-    before = F.sum("count").over(Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("_source", "_slice", F.coalesce(before, F.lit(0)).alias("_before"))
-    blocks = {r["_source"]: -(-r["n"] // block) for r in counts.groupBy("_source").agg(F.sum("count").alias("n")).collect()}
-
-    rows, start = [], 0
-    left = {i: -(-n // weights[i]) for i, n in blocks.items()}  # rounds that each source lasts
-    for end in sorted(set(left.values())):
-        active = sorted(i for i, n in left.items() if n >= end)
-        seen = dict.fromkeys(active, 0)
-        for slot, at in enumerate(round_of([weights[i] for i in active])):
-            i = active[at]
-            rows.append((start, end, i, seen[i], slot))
-            seen[i] += 1
-        start = end
-    schedule = spark.createDataFrame(rows, "_from long, _to long, _source int, _turn long, mix_slot int")
+    counts = keyed.groupBy("_source", "_slice").count()
+    of_source = Window.partitionBy("_source")
+    before = F.sum("count").over(of_source.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    if parts is None:
+        weighed = counts.withColumn("_weight", F.sqrt(F.sum("count").over(of_source)))
+    else:
+        given = [("" if s is None else f"={s}", float(p)) for s, p in parts.items() if p > 0]
+        weights = docs.sparkSession.createDataFrame(given, "_source string, _weight double")
+        weighed = counts.join(weights, "_source", "left").fillna(float(others), "_weight")
+    offsets = weighed.select("_source", "_slice", "_weight", F.coalesce(before, F.lit(0)).alias("_before"))
 
     in_slice = Window.partitionBy("_source", "_slice").orderBy("_shuffled", "doc_id")
     number = F.col("_before") + F.row_number().over(in_slice) - 1
-    weight = F.get(F.array(*[F.lit(w) for w in weights]), F.col("_source"))
-    numbered = keyed.join(F.broadcast(offsets) if slices < 1000 else offsets, ["_source", "_slice"]).withColumn("_number", number)
-    numbered = numbered.withColumn("_block", F.floor(F.col("_number") / block)).withColumns({
-        "mix_round": F.floor(F.col("_block") / weight), "_turn": F.col("_block") % weight, "mix_place": (F.col("_number") % block).cast("int"),
+    point = F.shiftrightunsigned(F.xxhash64("_source", F.lit(12)), 11) / F.lit(float(1 << 53))
+    time = (F.floor(F.col("_number") / block) + point) / F.col("_weight")
+    placed = keyed.join(offsets, ["_source", "_slice"]).withColumn("_number", number).withColumn("_time", time).withColumns({
+        "mix_round": F.floor("_time"), "mix_slot": F.col("_time") - F.floor("_time"), "mix_place": (F.col("_number") % block).cast("int"),
     })
-    # The schedule has a row per part and source that runs out: bounded by the weights, not by the documents.
-    placed = numbered.join(F.broadcast(schedule), ["_source", "_turn"]).where("mix_round >= _from and mix_round < _to")
-    order = ["mix_round", "mix_slot", "mix_place"]
-    return placed.select(*kept.columns, *order).orderBy(*order)
+    return placed.select(*kept.columns, *ORDER).orderBy(*ORDER, "source")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` mixed with weights that grow with the square root of the sources' sizes."""
-    return mix_sources(docs, tempered_parts(source_sizes(docs)))
+    return mix_sources(docs)
