@@ -148,6 +148,14 @@ def test_languages_of_held_out_documents(docs, rows, nothing):
     assert language.identify_languages(nothing).collect() == []
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages of one syllable set each.
+    rnd, sets = random.Random(5), {"aa": "ba be", "bb": "ki ko", "cc": "lu ly", "dd": "mo ma", "ee": "tse tso"}
+    made = [(i, " ".join(rnd.choices(sets[lang].split(), k=12)), lang) for i, lang in enumerate(sorted(sets) * 20)]
+    model = language.fit_languages(spark.createDataFrame(made, "doc_id long, text string, lang string"))
+    assert all(model.predict(text)[0] == lang for _, text, lang in made)
+
+
 def test_mixing_keeps_every_source_within_two_documents(spark):
     parts = {"a": 5, "b": 3, "c": 1, None: 11}
     made = [(i, s) for i, s in enumerate(s for s, p in parts.items() for _ in range(20 * p))]

@@ -56,7 +56,7 @@ Row = tuple[np.ndarray, np.ndarray]
 def fit(
     rows: Sequence[Row], labels: Sequence, width: int, rate: float = 0.5, l1: float = 0.02, l2: float = 1.0, passes: int = 5
 ) -> Softmax:
-    """Train on ``(places, values)`` rows; every fifth row is kept apart to fit the temperature."""
+    """Train on ``(places, values)`` rows; every fifth row of each class is kept apart to fit the temperature."""
     classes = tuple(sorted(set(labels)))
     target = np.array([classes.index(y) for y in labels])
     z, n = np.zeros((width, len(classes))), np.zeros((width, len(classes)))
@@ -65,7 +65,10 @@ def fit(
     def weight(z: np.ndarray, n: np.ndarray, l1: float) -> np.ndarray:
         return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((1 + np.sqrt(n)) / rate + l2))
 
-    apart = np.arange(len(rows)) % 5 == 4 if len(rows) >= 50 else np.zeros(len(rows), dtype=bool)
+    apart = np.zeros(len(rows), dtype=bool)
+    if len(rows) >= 50:
+        for c in range(len(classes)):
+            apart[np.flatnonzero(target == c)[4::5]] = True
     order = np.random.default_rng(7)
     for _ in range(passes):
         for i in order.permutation(np.flatnonzero(~apart)):
