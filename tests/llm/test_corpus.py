@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchledger.llm import fingerprints, idcoder, language, mixing, near_dedup, neighbours, pieces, quality, tokenfiles, url_rules, warc
 from touchledger.llm.hilbert import hilbert_keys
 
@@ -182,6 +183,14 @@ def test_mixing_keeps_every_document(docs, rows, nothing):
     assert mixing.mixed_documents(nothing).collect() == []
 
 
+def test_encoded_documents_stay_in_the_order_of_the_mix(spark, docs, monkeypatch):
+    monkeypatch.setattr(pieces, "CHUNK_CHARS", 5_000)  # several chunks
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    coded = corpus_pipeline.encode(spark, mixed, "")
+    assert [r.doc_id for r in coded.collect()] == [r.doc_id for r in mixed.collect()]
+    assert set(mixing.ORDER) < set(coded.columns)
+
+
 def test_hilbert_neighbours_touch():
     cells = np.array([[a, b, c] for a in range(8) for b in range(8) for c in range(8)])
     keys = hilbert_keys(cells, 3)
