@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: each takes a session and the folder's path.
 
-The folder holds ``documents.parquet``, ``pages.parquet``, ``embeddings.parquet``
-and ``labels.parquet``.  Every job runs over its whole table.
+The folder holds ``documents.parquet``, ``pages.parquet``, ``embeddings.parquet``,
+``labels.parquet`` and ``benchmark.parquet``.  Every job runs over its whole table.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.llm.fingerprints import compare_edited
+from touchledger.llm.infill import fill_in_middle, original_text
 from touchledger.llm.language import identify_languages
 from touchledger.llm.mixing import mixed_documents
 from touchledger.llm.near_dedup import near_duplicates
 from touchledger.llm.neighbours import nearest_vectors
 from touchledger.llm.pieces import Pieces, decode_pieces, encode_pieces
 from touchledger.llm.quality import score_documents
+from touchledger.llm.search import ranked_search
 from touchledger.llm.tokenfiles import tokenize_to_files
+from touchledger.llm.toxicity import score_toxicity
 from touchledger.llm.url_rules import Rule, judge_urls
 from touchledger.llm.warc import archive_pages
 
@@ -93,3 +96,20 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document from its text, its source and its source's section (by language)."""
     return score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"), F.col("source"), F.col("lang"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was rearranged for fill-in-the-middle training, with checksums of the result and of the text read back from it."""
+    made = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    sums = [F.sha2(text, 256).alias(name) for text, name in ((F.col("output"), "output_sha256"), (original_text(F.col("output"), F.col("form")), "restored_sha256"))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *sums)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
