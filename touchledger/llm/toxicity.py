@@ -19,10 +19,11 @@ import re
 from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -30,7 +31,7 @@ from pyspark.sql.types import ArrayType, LongType
 from touchledger.llm.spelling import Spellings
 from touchledger.llm.words import mix, shingle_sets
 
-# Labelled documents learned from, for each of the two labels, and terms kept.
+# Labelled documents learned from, about so many for each of the two labels, and terms kept.
 LEARNED_PER_LABEL, TERMS = 10_000, 2_000
 
 # How unlikely a term's documents must be if labels had nothing to do with it: one chance in exp(12).
@@ -129,15 +130,17 @@ def _parts(text: str) -> Iterator[str]:
         start = end
 
 
-def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's documents, by label, hold each word and beginning."""
     for batch in batches:
-        counts = {0: Counter(), 1: Counter()}
-        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-            words = {w for part in _parts((text or "").lower()) for w in _WORD.findall(part)}
-            counts[toxic].update(words | {f"{w[:k]}*" for w in words for k in BEGINNINGS if k < len(w)})
-        for toxic, found in counts.items():
-            yield pd.DataFrame({"term": list(found.keys()), "clean": 0 if toxic else list(found.values()), "toxic": list(found.values()) if toxic else 0})
+        clean, toxic = Counter(), Counter()
+        for text, label in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
+            words = {w for part in _parts((text.as_py() or "").lower()) for w in _WORD.findall(part)}
+            (toxic if label else clean).update(words | {f"{w[:k]}*" for w in words for k in BEGINNINGS if k < len(w)})
+        terms = list(clean | toxic)
+        yield pa.RecordBatch.from_pydict(
+            {"term": pa.array(terms, pa.string()), "clean": pa.array([clean[t] for t in terms], pa.int64()), "toxic": pa.array([toxic[t] for t in terms], pa.int64())}
+        )
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -180,13 +183,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = LEARNED_PE
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
     Labels other than 0 and 1 are passed over, and a document with both counts
-    as toxic.  Without a document of each label, every text gets the same
+    as toxic.  Where there are more than ``per_label`` documents of a label, about
+    that many are learned from.  Without a document of each label, every text gets the same
     score: the share of toxic ones among those labelled, or 0 without any.
     """
     labelled = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
-    lowest = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in (0, 1)]
-    chosen = F.broadcast(lowest[0].union(lowest[1]))  # 2 * per_label rows at most
+    counts = dict(labelled.groupBy("toxic").count().collect())
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    drawn = [labelled.where((F.col("toxic") == label) & (lot < 1_000_000 * per_label // count)) for label, count in counts.items()]
+    if not drawn:
+        return ToxicityModel()
+    chosen = F.broadcast(reduce(DataFrame.union, drawn))  # about per_label rows of each label
     texts = _without_copies(docs.select("doc_id", "text").join(chosen, "doc_id")).persist()
     try:
         sizes = dict(texts.groupBy("toxic").count().collect())
@@ -200,7 +207,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = LEARNED_PE
 def _fit(texts: DataFrame, sizes: dict[int, int], terms: int) -> ToxicityModel:
     # Terms come from most of the documents, the regression from the others, where chance finds don't repeat.
     apart = F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(4)) == 0
-    counted = texts.where(~apart).select("text", "toxic").mapInPandas(_candidates, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counted = texts.where(~apart).select("text", "toxic").mapInArrow(_candidates, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     weight = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("clean") + 0.5) / (sizes[0] + 1))
     total, share = F.col("clean") + F.col("toxic"), sizes[1] / sum(sizes.values())
     surprise = F.col("toxic") * F.log(F.col("toxic") / (total * share))
