@@ -155,7 +155,7 @@ def _without_copies(texts: DataFrame) -> DataFrame:
     sampled = texts.select("doc_id", F.posexplode(_samples("text")).alias("order", "sample"))
     first = F.min("doc_id").over(Window.partitionBy("order", "sample"))
     copies = sampled.withColumn("first", first).where("doc_id > first").select("doc_id").distinct()
-    return texts.join(copies, "doc_id", "left_anti")
+    return texts.join(F.broadcast(copies), "doc_id", "left_anti")  # fewer than the documents learned from
 
 
 def _choose_terms(found: Sequence[tuple[str, float]]) -> list[str]:
