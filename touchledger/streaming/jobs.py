@@ -12,7 +12,8 @@ of raw rows to its sink and returns the started query; ``run_*`` helpers in
   is never dropped, so a call arriving months late still counts.
 * The daily paid-search counts close a call day once calls a week newer have
   arrived on an earlier day; later rows for a closed day are dropped.
-* The current jobs are a log of each export's winning versions, merged when read.
+* Current jobs and customer histories are tables that every export is merged
+  into by key.
 * Call and job matching is a stream-stream interval join whose state is
   kept long enough for either side to arrive 200 days late.
 """
@@ -27,8 +28,9 @@ from touchledger.functions.dates import epoch_day, parse_call_datetime, utc_date
 from touchledger.functions.text import phone_digits
 from touchledger.operators.lookback import job_buckets, touch_bucket
 from touchledger.operators.lookups import paid_call_channels
-from touchledger.plans import cleaning, jobs_history
+from touchledger.plans import cleaning, customer_history, jobs_history
 from touchledger.plans.roas import DEFAULT_DAYS, PAID_SEARCH
+from touchledger.sources.keyed import KeyedTable
 from touchledger.streaming.sinks import BATCH_COLUMN, batch_writer, read_batches, run_until_caught_up, write_batch
 
 # Rows this many days behind the newest event seen so far still pair.
@@ -179,15 +181,34 @@ def daily_paid_touches(counts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- current jobs
 
 
-def start_current_jobs(raw_jobs: DataFrame, business_units: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Append each micro-batch's winning version per job to the jobs table's log.
+def _merge_stream(raw_jobs: DataFrame, merge, checkpoint: str) -> StreamingQuery:
+    """Run ``merge(batch, batch_id)`` on every micro-batch, which is read once."""
+
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run_until_caught_up(raw_jobs.sparkSession, raw_jobs.writeStream.foreachBatch(_write), checkpoint)
+
+
+def start_current_jobs(raw_jobs: DataFrame, business_units: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Merge each micro-batch's winning version per job into the jobs table keyed by ``job_id``.
 
-    A merge costs what its export holds, whatever the table's size; readers
-    take the winner over the log (:func:`jobs_history.latest_versions`).
     The winner rule is a maximum, so order and repeats of exports don't matter.
     """
-    writer = raw_jobs.writeStream.foreachBatch(batch_writer(sink, lambda b: jobs_history.current_jobs(b, business_units)))
-    return run_until_caught_up(raw_jobs.sparkSession, writer, checkpoint)
+    return _merge_stream(
+        raw_jobs,
+        lambda batch, i: table.merge(jobs_history.current_jobs(batch, business_units), jobs_history.latest_versions, i),
+        checkpoint,
+    )
+
+
+def start_customer_history(raw_jobs: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Merge each micro-batch of job rows into the history of customers' details."""
+    return _merge_stream(raw_jobs, lambda batch, i: customer_history.merge_export(table, batch, i), checkpoint)
 
 
 # ---------------------------------------------------------------- call and job pairs
@@ -267,5 +288,6 @@ __all__ = [
     "start_clean_calls",
     "start_clean_forms",
     "start_current_jobs",
+    "start_customer_history",
     "start_daily_paid_touches",
 ]

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.plans.cleaning import CALLS_CLEAN_COLUMNS, FORMS_CLEAN_COLUMNS
-from touchledger.plans.jobs_history import latest_versions
+from touchledger.plans.customer_history import history
+from touchledger.sources.keyed import KeyedTable
 from touchledger.streaming import jobs
 from touchledger.streaming.sinks import BATCH_COLUMN, latest_per_key, read_batches, read_landed
 
@@ -58,12 +59,24 @@ def daily_paid_touches(
 
 
 def current_jobs(
-    spark: SparkSession, landed_jobs: str, business_units: DataFrame, out: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landed_jobs: str, business_units: DataFrame, out: str, max_files_per_trigger: int | None = None, parts: int = 64
 ) -> DataFrame:
-    """Merge job exports landed since the last run; return one current row per job."""
-    raw = read_landed(spark, landed_jobs, "raw_jobs", max_files_per_trigger)
-    jobs.start_current_jobs(raw, business_units, f"{out}/versions", f"{out}/checkpoint")
-    return latest_versions(read_batches(spark, f"{out}/versions"))
+    """Merge job exports landed since the last run; return one current row per job.
+
+    ``parts`` sizes the stored table (see :class:`KeyedTable`) and must stay the same for a folder.
+    """
+    table = KeyedTable(spark, f"{out}/jobs", ["job_id"], parts)
+    jobs.start_current_jobs(read_landed(spark, landed_jobs, "raw_jobs", max_files_per_trigger), business_units, table, f"{out}/checkpoint")
+    return table.read()
+
+
+def customer_details(
+    spark: SparkSession, landed_jobs: str, out: str, max_files_per_trigger: int | None = None, parts: int = 64
+) -> DataFrame:
+    """Merge job exports landed since the last run; return the dated history of every customer's details."""
+    table = KeyedTable(spark, f"{out}/customers", ["customer_id"], parts)
+    jobs.start_customer_history(read_landed(spark, landed_jobs, "raw_jobs", max_files_per_trigger), table, f"{out}/checkpoint")
+    return history(table.read())
 
 
 def call_job_matches(
