@@ -25,6 +25,7 @@ from touchledger.plans import (
     cleaning,
     identity,
     jobs_history,
+    lead_scoring,
     matching,
     quality,
     refresh,
@@ -111,6 +112,12 @@ def paid_search_roas_multi_window(spark: SparkSession, source_dir: str) -> DataF
     return roas.paid_search_roas_multi_window(_jobs(s), _calls(s), _forms(s), s.read("business_units"))
 
 
+def lead_booking_model(spark: SparkSession, source_dir: str, since: str = "2024-07-01") -> DataFrame:
+    """Chance that each paid-search call from ``since`` on leads to a booked job, learned from the calls before."""
+    s = _src(spark, source_dir)
+    return lead_scoring.score_leads(lead_scoring.lead_examples(_jobs(s), _calls(s)), since)
+
+
 # ---------------------------------------------------------------- matching
 
 
