@@ -15,8 +15,7 @@ def _reports():
     for name, fn in inspect.getmembers(E, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != E.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "source_dir"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
             out.append(name)
     return sorted(out)
 

@@ -14,6 +14,7 @@ rerun over the same exports yield the same tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from touchledger.plans import (
     campaigns,
     channel_models,
     cleaning,
+    conversion_upload,
     identity,
     jobs_history,
     lead_scoring,
@@ -32,6 +34,7 @@ from touchledger.plans import (
     reports,
     roas,
     touches,
+    uncertainty,
 )
 from touchledger.sources import Sources
 from touchledger.sources.sinks import dataset_tag, shared_root
@@ -118,6 +121,14 @@ def lead_booking_model(spark: SparkSession, source_dir: str, since: str = "2024-
     return lead_scoring.score_leads(lead_scoring.lead_examples(_jobs(s), _calls(s)), since)
 
 
+def offline_conversion_upload(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Report new and changed job revenue by click id to the table at ``target``, a new one if left out."""
+    s = _src(spark, source_dir)
+    versions = jobs_history.job_versions(s.read("raw_jobs"), s.read("business_units"))
+    reported = conversion_upload.conversion_reports(versions, _calls(s), _forms(s))
+    return conversion_upload.write_upload(reported, target or f"{shared_root(spark)}/conversion_uploads/{uuid.uuid4().hex}")
+
+
 # ---------------------------------------------------------------- matching
 
 
@@ -207,6 +218,10 @@ def cost_per_booked_job_by_campaign(spark: SparkSession, source_dir: str) -> Dat
     return reports.cost_per_booked_job_by_campaign(_roas(_src(spark, source_dir)))
 
 
+def roas_confidence_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return uncertainty.roas_confidence_intervals(_roas(_src(spark, source_dir)))
+
+
 def wasted_spend_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.wasted_spend_keywords(_roas(_src(spark, source_dir)))
 
