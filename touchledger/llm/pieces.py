@@ -23,8 +23,8 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,10 +33,13 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 
 # Characters of text in one chunk, and the longest word that the lattice takes: its cuts must fit 62 bits.
-CHUNK_CHARS, LATTICE_CHARS = 16_000_000, 60
+CHUNK_CHARS, LATTICE_CHARS = 8_000_000, 60
+
+# Distinct words that a task holds at one time.
+HELD_WORDS = 200_000
 
 # Partitions of the distinct words for each chunk of text.
-WORD_PARTS = 8
+WORD_PARTS = 4
 
 _WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 
@@ -174,6 +177,35 @@ def merge_long(word: str, pieces: Pieces) -> list[int]:
     return [i for p in parts if p for i in ([pieces.scored[p][0]] if p in pieces.scored else [b + pieces.first_byte for b in p.encode("utf-8", "replace")])]
 
 
+class _WordIds:
+    """The ids of a chunk's words in one array, with each word's place in it."""
+
+    def __init__(self, found: pa.Table, pieces: Pieces):
+        lists = found["ids"].combine_chunks()
+        self._ids, self._sizes = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._place = {word: i for i, word in enumerate(found["word"].to_pylist())}
+        self._pieces = pieces
+
+    def of(self, text: str | None) -> np.ndarray:
+        """Ids of a whole text."""
+        words = words_of(text)
+        places = np.fromiter((self._place.get(w, -1) for w in words), np.int64, len(words))
+        ends = np.flatnonzero(places < 0)  # words that aren't for the lattice
+        parts, start = [], 0
+        for end in (*ends, len(words)):
+            parts.append(self._gather(places[start:end]))
+            if end < len(words):
+                parts.append(np.array(merge_long(words[end], self._pieces), np.int32))
+            start = end + 1
+        return np.concatenate(parts)
+
+    def _gather(self, places: np.ndarray) -> np.ndarray:
+        sizes = self._sizes[places]
+        before = np.cumsum(sizes) - sizes
+        return self._ids[np.repeat(self._starts[places] - before, sizes) + np.arange(sizes.sum())]
+
+
 def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") -> DataFrame:
     """``docs`` with the ids of every whole ``text`` in ``column`` (a column of that name is replaced).
 
@@ -188,13 +220,19 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") ->
     unordered = pieces.unordered
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each chunk's words, most of them once."""
         held: dict[int, set[str]] = {}
         for batch in batches:
-            for chunk, text in zip(batch["_chunk"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                held.setdefault(chunk, set()).update(words_of(text))
-        for chunk, words in held.items():
-            short = [w for w in words if len(w) <= LATTICE_CHARS and not any(p in w for p in unordered)]
-            yield pa.RecordBatch.from_pydict({"_chunk": pa.array([chunk] * len(short), pa.int64()), "word": pa.array(short, pa.string())})
+            for chunk, text in zip(batch["_chunk"].to_pylist(), batch["text"], strict=True):
+                held.setdefault(chunk, set()).update(words_of(text.as_py()))
+                if sum(map(len, held.values())) > HELD_WORDS:
+                    yield from map(rows, held.items())
+                    held = {}
+        yield from map(rows, held.items())
+
+    def rows(found: tuple[int, set[str]]) -> pa.RecordBatch:
+        short = [w for w in found[1] if len(w) <= LATTICE_CHARS and not any(p in w for p in unordered)]
+        return pa.RecordBatch.from_pydict({"_chunk": pa.array([found[0]] * len(short), pa.int64()), "word": pa.array(short, pa.string())})
 
     # Small partitions: a word's lattice takes much more room than the word.
     needed = dealt.mapInArrow(distinct, "_chunk long, word string").repartition(chunks * WORD_PARTS, "word")
@@ -203,15 +241,11 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") ->
     known = needed.join(encode_words(words, pieces), "word")
 
     def fill(texts: pa.Table, found: pa.Table) -> pa.Table:
-        ids = dict(zip(found["word"].to_pylist(), found["ids"].to_pylist(), strict=True))
-        made = []
-        for text in texts["text"].to_pylist():
-            words = words_of(text)
-            for word in words:
-                if word not in ids:  # not one for the lattice
-                    ids[word] = merge_long(word, pieces)
-            made.append(list(chain.from_iterable(map(ids.__getitem__, words))))
-        return texts.drop_columns(["_chunk"]).append_column(column, pa.array(made, pa.list_(pa.int32())))
+        known = _WordIds(found, pieces)
+        made = [known.of(text.as_py()) for text in texts["text"]]
+        sizes = np.cumsum([0, *map(len, made)])
+        ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *made])))
+        return texts.drop_columns(["_chunk"]).append_column(column, ids)
 
     schema = kept.withColumn(column, F.lit(None).cast("array<int>")).schema
     return dealt.groupBy("_chunk").cogroup(known.groupBy("_chunk")).applyInArrow(fill, schema)
