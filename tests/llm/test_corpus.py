@@ -157,14 +157,25 @@ def test_every_language_is_learned(spark):
     assert all(model.predict(text)[0] == lang for _, text, lang in made)
 
 
-def test_mixing_keeps_every_source_within_two_documents(spark):
-    parts = {"a": 5, "b": 3, "c": 1, None: 11}
-    made = [(i, s) for i, s in enumerate(s for s, p in parts.items() for _ in range(20 * p))]
-    seen = dict.fromkeys(parts, 0)
-    for at, r in enumerate(mixing.mix_sources(spark.createDataFrame(made, "doc_id long, source string"), parts).collect(), 1):
+@pytest.mark.parametrize(("parts", "copies", "block"), [({"a": 5, "b": 3, "c": 1, None: 11}, 20, 1), ({"half": 600} | {f"small{i}": 1 for i in range(600)}, 6, 2)])
+def test_mixing_keeps_every_source_within_one_block(spark, parts, copies, block):
+    made = [(i, s) for i, s in enumerate(s for s, p in parts.items() for _ in range(copies * p))]
+    seen, total = dict.fromkeys(parts, 0), sum(parts.values())
+    for at, r in enumerate(mixing.mix_sources(spark.createDataFrame(made, "doc_id long, source string"), parts, block=block).collect(), 1):
         seen[r.source] += 1
-        assert all(abs(n - at * parts[s] / 20) < 2 for s, n in seen.items())
-    assert seen == {s: 20 * p for s, p in parts.items()}
+        if at % block == 0:
+            assert all(abs(n - at * parts[s] / total) < block for s, n in seen.items())
+    assert seen == {s: copies * p for s, p in parts.items()}
+
+
+def test_sources_without_a_part_of_their_own_share_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "PARTS", 20)
+    sources = ["large"] * 400 + [f"small{i % 100}" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string").withColumn("group", F.lit("kept"))
+    got = mixing.mix_sources(docs, {"large": 100}).collect()
+    assert sorted(r.doc_id for r in got) == list(range(800)) and {r.group for r in got} == {"kept"}
+    for at in range(1, 801):
+        assert abs(sum(r.source == "large" for r in got[:at]) - at / 2) < 1
 
 
 def test_many_small_sources_have_weights_of_their_own(spark):
@@ -297,3 +308,15 @@ def test_quality_tells_held_out_documents_apart(spark, docs, nothing):
     assert all((r.quality >= 0.5) == (r.doc_id % 3 > 0) for r in got) and len(got) == 300
     assert quality.score_documents(docs, labels.limit(0), F.col("source"), F.col("lang")).count() == 100
     assert quality.score_documents(nothing, labels, F.col("source"), F.col("lang")).collect() == []
+
+
+def test_helper_columns_leave_columns_of_the_same_name_alone(spark, monkeypatch):
+    made = [(i, "Ein kleiner Satz über nichts" if i % 2 else "a little sentence on nothing", "de" if i % 2 else "en", 1, 2, 3) for i in range(80)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, found int, Chunk int, name int")
+    kept = language.in_known_language(docs)
+    coded = pieces.encode_pieces(mixing.mix_sources(kept.withColumn("source", F.lit("s"))), _pieces())
+    assert {(r.found, r.Chunk, r.name) for r in coded.collect()} == {(1, 2, 3)}
+
+
+def _pieces():
+    return pieces.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchledger.llm.columns import unused
 from touchledger.llm.softmax import WIDTH, Row, Softmax, fit, letters_only, ngram_counts
 
 UNDETERMINED = "und"
@@ -115,7 +116,6 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 def in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` whose language is recognised with a chance of ``least`` or more."""
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
-    found = language_of(F.col("text"), model)
-    return docs.withColumn("_found", found).where(
-        (F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least)
-    ).select(*docs.columns)
+    found = unused(docs, "found")
+    known = (F.col(found)["lang"] != UNDETERMINED) & (F.col(found)["score"] >= least)
+    return docs.withColumn(found, language_of(F.col("text"), model)).where(known).drop(found)

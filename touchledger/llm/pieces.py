@@ -30,13 +30,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.llm.columns import unused
+
 BLANK = "▁"
 
 # Characters of text in one chunk, and the longest word that the lattice takes: its cuts must fit 62 bits.
 CHUNK_CHARS, LATTICE_CHARS = 8_000_000, 60
 
 # Distinct words that a task holds at one time.
-HELD_WORDS = 200_000
+HELD_WORDS = 600_000
 
 # Partitions of the distinct words for each chunk of text.
 WORD_PARTS = 4
@@ -214,16 +216,17 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") ->
     if not pieces.merging:
         raise ValueError("whole texts may hold words too long for the lattice, which only merging models can encode")
     kept = docs.drop(column)
+    key = unused(kept, "chunk")
     chunks = max(1, -(-(kept.agg(F.sum(F.length("text"))).first()[0] or 0) // CHUNK_CHARS))
-    dealt = kept.withColumn("_chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id() if "doc_id" not in kept.columns else F.col("doc_id"), F.length("text")), F.lit(chunks)))
-    dealt = dealt.repartition(chunks, "_chunk")
+    dealt = kept.withColumn(key, F.pmod(F.xxhash64(F.monotonically_increasing_id() if "doc_id" not in kept.columns else F.col("doc_id"), F.length("text")), F.lit(chunks)))
+    dealt = dealt.repartition(chunks, key)
     unordered = pieces.unordered
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each chunk's words, most of them once."""
         held: dict[int, set[str]] = {}
         for batch in batches:
-            for chunk, text in zip(batch["_chunk"].to_pylist(), batch["text"], strict=True):
+            for chunk, text in zip(batch[key].to_pylist(), batch["text"], strict=True):
                 held.setdefault(chunk, set()).update(words_of(text.as_py()))
                 if sum(map(len, held.values())) > HELD_WORDS:
                     yield from map(rows, held.items())
@@ -232,12 +235,12 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") ->
 
     def rows(found: tuple[int, set[str]]) -> pa.RecordBatch:
         short = [w for w in found[1] if len(w) <= LATTICE_CHARS and not any(p in w for p in unordered)]
-        return pa.RecordBatch.from_pydict({"_chunk": pa.array([found[0]] * len(short), pa.int64()), "word": pa.array(short, pa.string())})
+        return pa.RecordBatch.from_pydict({key: pa.array([found[0]] * len(short), pa.int64()), "word": pa.array(short, pa.string())})
 
     # Small partitions: a word's lattice takes much more room than the word.
-    needed = dealt.mapInArrow(distinct, "_chunk long, word string").repartition(chunks * WORD_PARTS, "word")
+    needed = dealt.mapInArrow(distinct, f"{key} long, word string").repartition(chunks * WORD_PARTS, "word")
     # Both uses read the same two columns, so the words are shuffled once.
-    words = needed.groupBy("word").agg(F.min("_chunk").alias("_first")).where("_first >= 0").select("word")
+    words = needed.groupBy("word").agg(F.min(key).alias("_first")).where("_first >= 0").select("word")
     known = needed.join(encode_words(words, pieces), "word")
 
     def fill(texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -245,10 +248,10 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") ->
         made = [known.of(text.as_py()) for text in texts["text"]]
         sizes = np.cumsum([0, *map(len, made)])
         ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *made])))
-        return texts.drop_columns(["_chunk"]).append_column(column, ids)
+        return texts.drop_columns([key]).append_column(column, ids)
 
     schema = kept.withColumn(column, F.lit(None).cast("array<int>")).schema
-    return dealt.groupBy("_chunk").cogroup(known.groupBy("_chunk")).applyInArrow(fill, schema)
+    return dealt.groupBy(key).cogroup(known.groupBy(key)).applyInArrow(fill, schema)
 
 
 def decode_pieces(ids: Column, pieces: Pieces) -> Column:
