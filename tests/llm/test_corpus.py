@@ -290,6 +290,13 @@ def test_archives_hold_every_page(spark):
         assert got[page] == (len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if other else "response", other)
 
 
+def test_an_id_with_two_payloads_keeps_both(spark):
+    same = "é" * 600
+    pages = spark.createDataFrame([(1, "u", same), (1, "u", "its own"), (1, "u", "x" * 2000), (7, "u", same)], "page_id long, url string, html string")
+    got = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_pages(pages).collect())
+    assert got == [(1, 7, "response", None), (1, 1200, "revisit", 7), (1, 2000, "response", None), (7, 1200, "response", None)]
+
+
 def test_every_record_becomes_a_member_of_its_own():
     records = [warc.record_bytes(i, "http://a/", b"x" * i * 999, None, "2024-01-01T00:00:00Z") for i in range(4)]
     target, index = io.BytesIO(), io.BytesIO()

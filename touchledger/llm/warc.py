@@ -159,17 +159,19 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 
     Of pages with equal payloads of ``least`` bytes or more, the one with the
     largest id holds the payload and the others revisit it.  A null ``html``
-    is an empty payload; a page without an id is stored without one.
+    is an empty payload; a page without an id is stored without one.  An id that
+    comes with several payloads has a record for each.
     """
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     held = pages.select(F.col("page_id").cast("long"), "url", body.alias("payload"))
-    long_ones = held.where(F.length("payload") >= least).select("page_id", F.sha1("payload").alias("digest"))
+    held = held.withColumn("digest", F.when(F.length("payload") >= least, F.sha1("payload")))
+    long_ones = held.where("digest is not null").select("page_id", "digest")
     copies = long_ones.groupBy("digest").agg(F.max("page_id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # A payload may be shared by a large part of all pages: spread it over several join keys.
     copies = copies.select("digest", "last", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
     marked = long_ones.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(_SALTS)).cast("int")).join(copies, ["digest", "salt"])
-    revisits = marked.where("page_id < last").select("page_id", "last").distinct()
-    records = held.join(revisits, "page_id", "left")
+    revisits = marked.where("page_id < last").select("page_id", "digest", "last").distinct()
+    records = held.join(revisits, ["page_id", "digest"], "left")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = next((b for b in batches if len(b)), None)
