@@ -195,7 +195,7 @@ def test_mixing_keeps_every_document(docs, rows, nothing):
 
 
 def test_encoded_documents_stay_in_the_order_of_the_mix(spark, docs, monkeypatch):
-    monkeypatch.setattr(pieces, "CHUNK_CHARS", 5_000)  # several chunks
+    monkeypatch.setattr(pieces, "RUN_CHARS", 5_000)  # several runs
     mixed = corpus_pipeline.mix(spark, docs, "")
     coded = corpus_pipeline.encode(spark, mixed, "")
     assert [r.doc_id for r in coded.collect()] == [r.doc_id for r in mixed.collect()]

@@ -11,8 +11,9 @@ a piece after its parts; the few words with a piece for which that doesn't hold
 are merged with a queue instead.  The set of places where a word is still cut
 is kept as the bits of one number.
 
-Documents are dealt into chunks of bounded size; each chunk gets the encoded
-words that occur in it, so no vocabulary is ever sent everywhere.  Characters
+Texts stay where they are.  The encoded words that a run of texts needs are
+written to shared storage, and the task that encodes the run reads just these,
+so neither the texts nor a whole vocabulary is ever sent around.  Characters
 without a piece become their UTF-8 bytes.
 """
 
@@ -27,21 +28,22 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.columns import unused
+from touchledger.llm.files import new_folder, read_rows
 
 BLANK = "▁"
 
-# Characters of text in one chunk, and the longest word that the lattice takes: its cuts must fit 62 bits.
-CHUNK_CHARS, LATTICE_CHARS = 8_000_000, 60
+# Characters of text whose words are held at one time, and the longest word that the lattice takes: its cuts must fit 62 bits.
+RUN_CHARS, LATTICE_CHARS = 16_000_000, 60
 
-# Distinct words that a task holds at one time.
-HELD_WORDS = 600_000
+# Characters of text for each partition of its distinct words.
+WORD_PART_CHARS = 2_000_000
 
-# Partitions of the distinct words for each chunk of text.
-WORD_PARTS = 4
+_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 _WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 
@@ -179,8 +181,20 @@ def merge_long(word: str, pieces: Pieces) -> list[int]:
     return [i for p in parts if p for i in ([pieces.scored[p][0]] if p in pieces.scored else [b + pieces.first_byte for b in p.encode("utf-8", "replace")])]
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a task in runs of about ``RUN_CHARS`` characters of text; a run may come in several batches."""
+    held = 0
+    for batch in batches:
+        starts = held + np.cumsum([0, *pc.fill_null(pc.utf8_length(batch["text"]), 0).to_pylist()])
+        held = starts[-1]
+        runs = starts[:-1] // RUN_CHARS
+        for run in np.unique(runs):
+            first, end = np.searchsorted(runs, [run, run + 1])
+            yield int(run), batch.slice(first, end - first)
+
+
 class _WordIds:
-    """The ids of a chunk's words in one array, with each word's place in it."""
+    """The ids of a run's words in one array, with each word's place in it."""
 
     def __init__(self, found: pa.Table, pieces: Pieces):
         lists = found["ids"].combine_chunks()
@@ -190,12 +204,11 @@ class _WordIds:
         self._pieces = pieces
 
     def of(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text."""
+        """Ids of a whole text; words that aren't for the lattice are merged here."""
         words = words_of(text)
         places = np.fromiter((self._place.get(w, -1) for w in words), np.int64, len(words))
-        ends = np.flatnonzero(places < 0)  # words that aren't for the lattice
         parts, start = [], 0
-        for end in (*ends, len(words)):
+        for end in (*np.flatnonzero(places < 0), len(words)):
             parts.append(self._gather(places[start:end]))
             if end < len(words):
                 parts.append(np.array(merge_long(words[end], self._pieces), np.int32))
@@ -208,50 +221,61 @@ class _WordIds:
         return self._ids[np.repeat(self._starts[places] - before, sizes) + np.arange(sizes.sum())]
 
 
+def _write_words(texts: DataFrame, pieces: Pieces, folder: str) -> None:
+    """Write the ids of the words of every run of ``texts``, with a folder for each partition of the texts."""
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    unordered = pieces.unordered
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, now, held = TaskContext.get().partitionId(), 0, set()
+        for run, batch in _runs(batches):
+            if run != now:
+                yield rows(task, now, held)
+                now, held = run, set()
+            for text in batch["text"]:
+                held.update(words_of(text.as_py()))
+        yield rows(task, now, held)
+
+    def rows(task: int, run: int, words: set[str]) -> pa.RecordBatch:
+        short = [w for w in words if len(w) <= LATTICE_CHARS and not any(p in w for p in unordered)]
+        return pa.RecordBatch.from_pydict(
+            {"part": pa.array([task] * len(short), pa.int32()), "run": pa.array([run] * len(short), pa.int32()), "word": pa.array(short, pa.string())}
+        )
+
+    # Small partitions: a word's lattice takes much more room than the word.
+    needed = texts.mapInArrow(distinct, "part int, run int, word string").repartition(max(1, -(-characters // WORD_PART_CHARS)), "word")
+    # Both uses read the same columns, so the words are shuffled once.
+    words = needed.groupBy("word").agg(F.min(F.struct("part", "run")).alias("first")).where("first is not null").select("word")
+    known = needed.join(encode_words(words, pieces), "word").select("part", "run", "word", "ids")
+    known.repartition("part").sortWithinPartitions("part", "run").write.partitionBy("part").parquet(folder)
+
+
 def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") -> DataFrame:
     """``docs`` with the ids of every whole ``text`` in ``column`` (a column of that name is replaced).
 
-    A null or empty text has no ids.  All other columns pass through.
+    A null or empty text has no ids.  All other columns pass through, and rows
+    stay where they are.  ``docs`` should come from a stored table: it is read
+    twice, and words that come in another partition the second time are
+    encoded one by one.
     """
     if not pieces.merging:
         raise ValueError("whole texts may hold words too long for the lattice, which only merging models can encode")
     kept = docs.drop(column)
-    key = unused(kept, "chunk")
-    chunks = max(1, -(-(kept.agg(F.sum(F.length("text"))).first()[0] or 0) // CHUNK_CHARS))
-    dealt = kept.withColumn(key, F.pmod(F.xxhash64(F.monotonically_increasing_id() if "doc_id" not in kept.columns else F.col("doc_id"), F.length("text")), F.lit(chunks)))
-    dealt = dealt.repartition(chunks, key)
-    unordered = pieces.unordered
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each chunk's words, most of them once."""
-        held: dict[int, set[str]] = {}
-        for batch in batches:
-            for chunk, text in zip(batch[key].to_pylist(), batch["text"], strict=True):
-                held.setdefault(chunk, set()).update(words_of(text.as_py()))
-                if sum(map(len, held.values())) > HELD_WORDS:
-                    yield from map(rows, held.items())
-                    held = {}
-        yield from map(rows, held.items())
-
-    def rows(found: tuple[int, set[str]]) -> pa.RecordBatch:
-        short = [w for w in found[1] if len(w) <= LATTICE_CHARS and not any(p in w for p in unordered)]
-        return pa.RecordBatch.from_pydict({key: pa.array([found[0]] * len(short), pa.int64()), "word": pa.array(short, pa.string())})
-
-    # Small partitions: a word's lattice takes much more room than the word.
-    needed = dealt.mapInArrow(distinct, f"{key} long, word string").repartition(chunks * WORD_PARTS, "word")
-    # Both uses read the same two columns, so the words are shuffled once.
-    words = needed.groupBy("word").agg(F.min(key).alias("_first")).where("_first >= 0").select("word")
-    known = needed.join(encode_words(words, pieces), "word")
-
-    def fill(texts: pa.Table, found: pa.Table) -> pa.Table:
-        known = _WordIds(found, pieces)
-        made = [known.of(text.as_py()) for text in texts["text"]]
-        sizes = np.cumsum([0, *map(len, made)])
-        ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *made])))
-        return texts.drop_columns([key]).append_column(column, ids)
-
-    schema = kept.withColumn(column, F.lit(None).cast("array<int>")).schema
-    return dealt.groupBy(key).cogroup(known.groupBy(key)).applyInArrow(fill, schema)
+    folder = new_folder(docs.sparkSession, "pieces")
+    _write_words(kept.select("text"), pieces, folder)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, now, known = f"{folder}/part={TaskContext.get().partitionId()}", -1, None
+        for run, batch in _runs(batches):
+            if run != now:
+                known = None  # before the next run's words are read
+                now, known = run, _WordIds(read_rows(place, ["word", "ids"], "run", run, _WORDS), pieces)
+            made = [known.of(text.as_py()) for text in batch["text"]]
+            sizes = np.cumsum([0, *map(len, made)])
+            ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *made])))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, column])
+
+    return kept.mapInArrow(fill, kept.withColumn(column, F.lit(None).cast("array<int>")).schema)
 
 
 def decode_pieces(ids: Column, pieces: Pieces) -> Column:
