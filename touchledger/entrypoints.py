@@ -25,6 +25,7 @@ from touchledger.plans import (
     channel_models,
     cleaning,
     conversion_upload,
+    fuzzy_contacts,
     identity,
     jobs_history,
     lead_scoring,
@@ -33,6 +34,7 @@ from touchledger.plans import (
     refresh,
     reports,
     roas,
+    spend,
     touches,
     uncertainty,
 )
@@ -137,6 +139,12 @@ def match_jobs_to_touches(spark: SparkSession, source_dir: str) -> DataFrame:
     return matching.match_jobs_to_touches(_jobs(s), s.read("touch_contacts"))
 
 
+def fuzzy_contact_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service requests and the jobs of the same household, by name and address."""
+    s = _src(spark, source_dir)
+    return fuzzy_contacts.fuzzy_contact_matching(s.read("service_requests"), _current(s))
+
+
 def contact_token_index(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return matching.contact_token_index(_jobs(s), s.read("touch_contacts"))
@@ -222,6 +230,15 @@ def roas_confidence_intervals(spark: SparkSession, source_dir: str) -> DataFrame
     return uncertainty.roas_confidence_intervals(_roas(_src(spark, source_dir)))
 
 
+def search_phrase_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spend.search_phrase_performance(_roas(_src(spark, source_dir)))
+
+
+def budget_pacing_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return spend.budget_pacing_daily(_facts(s), s.read("media_plan"))
+
+
 def wasted_spend_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.wasted_spend_keywords(_roas(_src(spark, source_dir)))
 

@@ -140,6 +140,30 @@ ACCOUNT_MAPPING = _schema(("vendor_account_id", _L), ("client_name", _S), ("acco
 
 TACTIC_MAPPING = _schema(("tactic_string", _S), ("vendor", _S), ("media_ppc", _S), ("ad_type", _S))
 
+MEDIA_PLAN = _schema(
+    ("line_id", _L), ("plan_month", _D), ("campaign", _S), ("geography", _S), ("placement", _S), ("planned_spend", _DEC)
+)
+
+JOB_SCOPES = _schema(
+    ("job_id", _L),
+    ("booked_on", _D),
+    ("visit_kind", _S),
+    ("planned_hours", _DEC),
+    ("parts_list_cost", _DEC),
+    ("equipment_age_years", _L),
+)
+
+SERVICE_REQUESTS = _schema(
+    ("request_id", _L),
+    ("touch_type", _S),
+    ("request_date", _D),
+    ("customer_name", _S),
+    ("customer_phone", _S),
+    ("customer_email", _S),
+    ("service_address", _S),
+    ("service_zip", _S),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "raw_jobs": RAW_JOBS,
     "raw_calls": RAW_CALLS,
@@ -148,6 +172,9 @@ SCHEMAS: dict[str, StructType] = {
     "keyword_conversions": KEYWORD_CONVERSIONS,
     "ad_conversions": AD_CONVERSIONS,
     "touch_contacts": TOUCH_CONTACTS,
+    "media_plan": MEDIA_PLAN,
+    "job_scopes": JOB_SCOPES,
+    "service_requests": SERVICE_REQUESTS,
     "business_units": BUSINESS_UNITS,
     "call_mapping": CALL_MAPPING,
     "form_mapping": FORM_MAPPING,
