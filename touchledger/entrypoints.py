@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ from touchledger.plans import (
     channel_models,
     cleaning,
     conversion_upload,
+    forecast,
     fuzzy_contacts,
     identity,
+    job_value,
     jobs_history,
     lead_scoring,
     matching,
@@ -234,6 +237,20 @@ def search_phrase_performance(spark: SparkSession, source_dir: str) -> DataFrame
     return spend.search_phrase_performance(_roas(_src(spark, source_dir)))
 
 
+def revenue_forecast_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue that each campaign's budget for the next quarter should bring, by month."""
+    s = _src(spark, source_dir)
+    today = date.fromisoformat(run_date() or date.today().isoformat())
+    months = forecast.campaign_months(_roas(s), s.read("media_plan"))
+    return forecast.revenue_forecast(months, forecast.next_quarter(today), today)
+
+
+def job_value_model(spark: SparkSession, source_dir: str, since: str = "2024-07-01") -> DataFrame:
+    """Revenue to expect of each job from ``since`` on, learned from the jobs before."""
+    s = _src(spark, source_dir)
+    return job_value.predict_values(job_value.job_examples(_current(s), s.read("job_scopes"), _calls(s), _forms(s)), since)
+
+
 def budget_pacing_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return spend.budget_pacing_daily(_facts(s), s.read("media_plan"))
