@@ -68,3 +68,22 @@ def test_shards_are_stacked_with_their_repeats(spark, data_root, scratch_dir):
         units.write.parquet(f"{scratch_dir}/units_{month}")
     stacked = Sources(spark, paths={"business_units": f"{scratch_dir}/units_*"}).read("business_units")
     assert _bag(stacked) == _bag(units) + _bag(units)
+
+
+def test_everything_is_built_from_shards_and_again(spark, data_root, scratch_dir):
+    whole = Sources(spark, f"{data_root}/sf0.001")
+    raw = whole.read("raw_jobs")
+    for shard, rows in enumerate(raw.randomSplit([1.0, 1.0], seed=1)):
+        rows.write.parquet(f"{scratch_dir}/raw_jobs-{shard}")
+    sharded = Sources(spark, f"{data_root}/sf0.001", {"raw_jobs": f"{scratch_dir}/raw_jobs-*"})
+    builds = []
+    for _ in range(2):
+        found = refresh.build_everything(sharded, f"{scratch_dir}/out", since="2024-01-01", days=14, as_of="2024-12-15")
+        builds.append({r.table_name: tuple(r)[1:] for r in found.collect()})
+    assert builds[0] == builds[1]
+    jobs = cleaning.clean_jobs(raw, whole.read("business_units"))
+    calls = cleaning.clean_calls(whole.read("raw_calls"), whole.read("call_mapping"), "2024-12-15")
+    assert builds[0]["jobs_clean"] == tuple(jobs.selectExpr("count(*)", "min(completion_date)", "max(completion_date)", "sum(jobs_total_revenue)").first()) + (None,)
+    assert builds[0]["calls_clean"] == tuple(calls.selectExpr("count(*)", "min(call_date)", "max(call_date)").first()) + (None, None)
+    table = refresh.refresh_paid_search_roas(whole, f"{scratch_dir}/roas", since="2024-01-01", window=14, as_of="2024-12-15")
+    assert builds[0]["paid_search_roas"] == tuple(table.selectExpr("count(*)", "min(date)", "max(date)", "sum(jobs_revenue)", "sum(media_spend)").first())
