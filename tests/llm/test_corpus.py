@@ -111,20 +111,42 @@ def test_blocks_of_ids_come_back():
     ids = rng.integers(0, 50000, (5, 700))
     ids[1] = np.tile(ids[1, :7], 100)
     lengths = np.array([700, 700, 1, 350, 699])
-    blocks = idcoder.encode_blocks(ids, lengths, 16)
-    back = idcoder.decode_blocks(blocks, lengths, 16)
+    tables = idcoder.Tables.count(ids, lengths, 16)
+    blocks = idcoder.encode_blocks(ids, lengths, tables)
+    back = idcoder.decode_blocks(blocks, lengths, idcoder.Tables.from_bytes(tables.to_bytes()))
     assert all((back[i, :n] == ids[i, :n]).all() for i, n in enumerate(lengths))
     assert len(blocks[1]) < len(blocks[0]) / 5
 
 
+def test_ids_that_follow_each_other_take_less_room_than_with_zlib():
+    rng = np.random.default_rng(2)
+    follow, ids = rng.integers(0, 2000, (2000, 6)), [0]
+    for pick in rng.integers(0, 6, 60 * idcoder.BLOCK - 1):
+        ids.append(int(follow[ids[-1], pick]))
+    out = io.BytesIO()
+    tokenfiles.write_section(out, np.array(ids), 16)
+    rows = np.array(ids, dtype="<u2").reshape(-1, idcoder.BLOCK)
+    assert len(out.getvalue()) < sum(len(zlib.compress(row.tobytes(), 9)) for row in rows)
+
+
+@pytest.mark.parametrize("ids", [[7], [65535] * 3000, list(range(65536))])
+def test_sections_of_one_repeated_or_all_ids(ids):
+    out = io.BytesIO()
+    tokenfiles.write_section(out, np.array(ids), 16)
+    data = tokenfiles.MAGIC + bytes([16]) + out.getvalue() + bytes(12)
+    assert np.concatenate(list(tokenfiles.read_ids(io.BytesIO(data)))).tolist() == ids
+
+
 def test_damaged_blocks_are_noticed():
     out = io.BytesIO()
-    tokenfiles.write_blocks(out, np.arange(500), 16)
+    tokenfiles.write_section(out, np.arange(500), 16)
     data = bytearray(tokenfiles.MAGIC + bytes([16]) + out.getvalue() + bytes(12))
     assert np.concatenate(list(tokenfiles.read_ids(io.BytesIO(data)))).tolist() == list(range(500))
-    data[40] ^= 1
-    with pytest.raises(ValueError, match="damaged"):
-        list(tokenfiles.read_ids(io.BytesIO(data)))
+    for place in (40, len(data) - 60):  # in the tables, in the last block
+        damaged = data.copy()
+        damaged[place] ^= 1
+        with pytest.raises(ValueError, match="damaged"):
+            list(tokenfiles.read_ids(io.BytesIO(damaged)))
 
 
 def test_token_files_hold_the_tokenizers_ids(docs, rows, nothing):
@@ -140,6 +162,22 @@ def test_token_files_hold_the_tokenizers_ids(docs, rows, nothing):
     assert tokenfiles.tokenize_to_files(nothing, path).collect() == []
 
 
+def test_words_with_bars_and_files_of_several_sections(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    for name, value in (("SECTION", 2 * idcoder.BLOCK), ("FILE_IDS", 5000), ("RUN_BYTES", 4000), ("REMEMBERED", 50)):
+        monkeypatch.setattr(tokenfiles, name, value)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = [f"a|b | {'|' * (i % 5)} Wort{i}. it's\u00a0{i}\x00{i} \u2028É́" * (i % 9) for i in range(400)]
+    read = tokenfiles.tokenize_to_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), path)
+    start = 0
+    for row, text in zip(read.orderBy("doc_id").collect(), texts, strict=True):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert tuple(row)[1:] == (start, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes()))
+        start += len(ids)
+
+
 def test_languages_of_held_out_documents(docs, rows, nothing):
     got = {r.doc_id: r for r in language.identify_languages(docs).collect()}
     known = [r for r in rows if r[2] and got[r[0]].held_out]

@@ -3,10 +3,12 @@
 Documents are tokenized in ascending order of their id and written to files
 of independently coded blocks (see :mod:`touchledger.llm.idcoder`).  A file is
 
-* the bytes ``TIDS``, then the bits that an id may take (one byte);
-* for each block its number of ids, its length in bytes and the CRC-32 of its
-  ids as little-endian 32-bit numbers (three such numbers), then its bytes;
-* a block header of zeros, then the documents: zlib-compressed little-endian
+* the bytes ``TID2``, then the bits that an id may take (one byte);
+* sections: the number of blocks, the length of the section's tables in bytes
+  and their CRC-32 (three little-endian 32-bit numbers), then the tables; for
+  each block its number of ids, its length in bytes and the CRC-32 of its ids
+  as little-endian 32-bit numbers (three such numbers), then its bytes;
+* a section header of zeros, then the documents: zlib-compressed little-endian
   64-bit numbers, first all document ids, then how many token ids each has.
 """
 
@@ -15,23 +17,29 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.llm.files import each_file, new_file, new_folder, open_file
-from touchledger.llm.idcoder import BLOCK, decode_blocks, encode_blocks
-from touchledger.llm.words import runs
+from touchledger.llm.idcoder import BLOCK, Tables, decode_blocks, encode_blocks
 from touchledger.sources.sinks import ensure_checkpoint_dir
 
-MAGIC = b"TIDS"
+MAGIC = b"TID2"
 END_ID = 1
 
-# Blocks coded side by side, and words whose ids a task remembers.
-LANES, REMEMBERED = 1024, 500_000
+# Ids of a section; a file is closed once it has FILE_IDS, so that one task can read it back whole.
+SECTION, FILE_IDS = 4096 * BLOCK, 16_000_000
+
+# Bytes of text tokenized at one time, words whose ids a task remembers, and new words handed to the tokenizer as one text.
+RUN_BYTES, REMEMBERED, JOINED = 8_000_000, 500_000, 1000
 
 
 def _crc(ids: np.ndarray) -> int:
@@ -46,116 +54,149 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        self.path = path
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.sizes = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
+
+    @cached_property
+    def tokenizer(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
+        return Tokenizer.from_file(self.path)
+
+    def _each(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(made.ids, dtype=np.int32) for made in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in a row, and how many each has.
+
+        Words are handed over many at a time with a bar after each, which is
+        much faster than one by one.  Where the bars can't be told from the
+        words' own ids, each word is encoded by itself.
+        """
+        bar = self._each(["|"])[0]
+        groups = [words[i : i + JOINED] for i in range(0, len(words), JOINED)]
+        ids, sizes = [], []
+        for group, made in zip(groups, self._each([" | ".join([*g, ""]) for g in groups]), strict=True):
+            bars = np.flatnonzero(made == bar[0]) if len(bar) == 1 else bar
+            if len(bars) == len(group) and not any("|" in w for w in group):
+                ids.append(np.delete(made, bars))
+                sizes.append(np.diff(bars, prepend=-1) - 1)
+            else:
+                own = self._each(group)
+                ids += own
+                sizes.append(np.array([len(o) for o in own]))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, ``end`` after each text, and how many each text has."""
-        words: list[bytes] = []  # not str: pandas takes two strings as equal when they agree up to a null character
-        counts = []
-        for text in texts:
-            own = (text or "").encode().replace(b"\n", b" ").replace(b"\t", b" ").replace(b"\r", b" ").split(b" ")
-            words += own
-            counts.append(len(own) + 1)
-            words.append(b"\n")  # no word holds a line feed: it marks the end of a text
-        column = np.empty(len(words), dtype=object)
-        column[:] = words
-        codes, distinct = pd.factorize(column)
+        plain = pc.fill_null(texts, "").cast(pa.large_binary())
+        for blank in (b"\n", b"\t", b"\r"):
+            plain = pc.replace_substring(plain, blank, b" ")
+        split = pc.split_pattern(plain, b" ")
+        column = split.flatten().dictionary_encode()
+        words = column.dictionary.cast(pa.large_string()).to_pylist()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.known[b"\n"] = np.array([end], dtype=np.int64)
-        new = [w for w in distinct if w not in self.known]
-        for word, made in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(made.ids, dtype=np.int32)
-        each = [self.known[w] for w in distinct]
-        sizes = np.array([len(i) for i in each], dtype=np.int64)
-        flat, begins = np.concatenate(each), np.cumsum(sizes) - sizes
-        taken = sizes[codes]
+            self._forget()
+        new = [w for w in words if w not in self.known]
+        if new:
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            ids, sizes = self._encode_words(new)
+            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        place = np.array([self.known[w] for w in words])[column.indices.to_numpy()]
+        taken = self.sizes[place]
         ends = np.cumsum(taken)
-        ids = flat[np.repeat(begins[codes] - (ends - taken), taken) + np.arange(ends[-1])]
-        return ids, np.diff(ends[np.cumsum(counts) - 1], prepend=0)
+        begins = (np.cumsum(self.sizes) - self.sizes)[place]
+        ids = self.ids[np.repeat(begins - (ends - taken), taken) + np.arange(ends[-1])]
+        text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy()) - 1]
+        return np.insert(ids, text_ends, end), np.diff(text_ends, prepend=0) + 1
 
 
-def write_blocks(out: BinaryIO, ids: np.ndarray, id_bits: int) -> None:
-    """Code ``ids`` in blocks of ``BLOCK``; the last may be shorter."""
+def write_section(out: BinaryIO, ids: np.ndarray, id_bits: int) -> None:
+    """Code ``ids`` in blocks of ``BLOCK``, of which the last may be shorter, after the tables they share."""
     n = -(-len(ids) // BLOCK)
-    rows = np.zeros(n * BLOCK, dtype=np.int64)
-    rows[: len(ids)] = ids
+    rows = np.zeros((n, BLOCK), dtype=np.int32)
+    rows.ravel()[: len(ids)] = ids
     lengths = np.minimum(BLOCK, len(ids) - np.arange(n) * BLOCK)
-    for row, length, block in zip(rows.reshape(n, BLOCK), lengths, encode_blocks(rows.reshape(n, BLOCK), lengths, id_bits), strict=True):
+    tables = Tables.count(rows, lengths, id_bits)
+    head = tables.to_bytes()
+    out.write(np.array([n, len(head), zlib.crc32(head)], dtype="<u4").tobytes() + head)
+    for row, length, block in zip(rows, lengths, encode_blocks(rows, lengths, tables), strict=True):
         out.write(np.array([length, len(block), _crc(row[:length])], dtype="<u4").tobytes() + block)
 
 
 def read_ids(source: BinaryIO) -> Iterator[np.ndarray]:
-    """The ids of a file in runs of up to ``LANES`` blocks; then the stream stands at the documents.
+    """The ids of a file, section by section; then the stream stands at the documents.
 
-    Raises ``ValueError`` for a block whose checksum doesn't fit.
+    Raises ``ValueError`` for tables or a block whose checksum doesn't fit.
     """
     head = source.read(5)
     if head[:4] != MAGIC:
         raise ValueError("this is not a file of token ids")
-    more = True
-    while more:
-        blocks, lengths, sums = [], [], []
-        while len(blocks) < LANES:
-            length, size, crc = np.frombuffer(source.read(12), dtype="<u4").tolist()
-            if not length:
-                more = False
-                break
-            blocks.append(source.read(size))
-            lengths.append(length)
-            sums.append(crc)
-        if blocks:
-            rows = decode_blocks(blocks, np.array(lengths), head[4])
-            own = [row[:n] for row, n in zip(rows, lengths, strict=True)]
-            if [_crc(o) for o in own] != sums:
-                raise ValueError("a block of token ids is damaged")
-            yield np.concatenate(own)
+    while True:
+        n, size, crc = np.frombuffer(source.read(12), dtype="<u4").tolist()
+        if not n:
+            return
+        tables = source.read(size)
+        if zlib.crc32(tables) != crc:
+            raise ValueError("the tables of a section of token ids are damaged")
+        heads, blocks = [], []
+        for _ in range(n):
+            heads.append(np.frombuffer(source.read(12), dtype="<u4").astype(np.int64))
+            blocks.append(source.read(int(heads[-1][1])))
+        lengths, _, sums = np.array(heads).T
+        own = [row[:k] for row, k in zip(decode_blocks(blocks, lengths, Tables.from_bytes(tables)), lengths, strict=True)]
+        if [_crc(o) for o in own] != sums.tolist():
+            raise ValueError("a block of token ids is damaged")
+        yield np.concatenate(own)
+
+
+def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Document ids and texts in runs of up to about ``RUN_BYTES`` of text, each of at least one document."""
+    for batch in batches:
+        held = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)) // RUN_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(held)) + 1), len(held)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if b > a:
+                yield batch["doc_id"][a:b].to_numpy(), batch["text"][a:b]
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = END_ID) -> DataFrame:
-    """Write ``doc_id, text`` as files of ids in ascending order of ``doc_id``; ``file, first, ids`` of each.
+    """Write ``doc_id, text`` as files of ids in ascending order of ``doc_id``; ``file, first, nth, ids`` of each.
 
-    The files' order is that of ``first``, their first document's id.
+    The files' order is that of ``first``, their first document's id, and
+    ``nth``.  Their number follows the size of the texts.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select("doc_id", "text").where("doc_id is not null").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text").where("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        batches = (b for b in batches if len(b))
-        batch = next(batches, None)
-        if batch is None:
-            return
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
-        bits = max(1, (max(end, words.tokenizer.get_vocab_size() - 1)).bit_length())
-        held: list[np.ndarray] = []
-        waiting = total = 0
-        doc_ids, counts = [], []
-        with new_file(folder, ".tids") as (path, out):
-            out.write(MAGIC + bytes([bits]))
-            while batch is not None:
-                doc_ids.append(batch["doc_id"].to_numpy())
-                for texts in runs(batch["text"].tolist()):
-                    ids, sizes = words.encode(texts, end)
+        coded = ((own, *words.encode(texts, end)) for own, texts in _text_runs(batches))
+        for nth, begun in enumerate(coded):
+            bits = max(1, (max(end, words.tokenizer.get_vocab_size() - 1)).bit_length())
+            held, doc_ids, counts, total = np.zeros(0, dtype=np.int32), [], [], 0
+            with new_file(folder, ".tids") as (path, out):
+                out.write(MAGIC + bytes([bits]))
+                for own, ids, sizes in chain([begun], coded):
+                    doc_ids.append(own)
                     counts.append(sizes)
-                    held.append(ids)
-                    waiting, total = waiting + len(ids), total + len(ids)
-                if waiting >= LANES * BLOCK:
-                    run = np.concatenate(held)
-                    whole = len(run) // (LANES * BLOCK) * LANES * BLOCK
-                    for i in range(0, whole, LANES * BLOCK):
-                        write_blocks(out, run[i : i + LANES * BLOCK], bits)
-                    held, waiting = [run[whole:]], len(run) - whole
-                batch = next(batches, None)
-            write_blocks(out, np.concatenate(held), bits)
-            documents = np.concatenate([*doc_ids, *counts]).astype("<i8")
-            out.write(bytes(12) + zlib.compress(documents.tobytes()))
-        yield pd.DataFrame({"file": [path], "first": [int(doc_ids[0][0])], "ids": [total]})
-
-    return ordered.mapInPandas(write, "file string, first long, ids long").checkpoint()
+                    total += len(ids)
+                    held = np.concatenate([held, ids])
+                    while len(held) >= SECTION:
+                        write_section(out, held[:SECTION], bits)
+                        held = held[SECTION:]
+                    if total >= FILE_IDS:
+                        break
+                if len(held):
+                    write_section(out, held, bits)
+                out.write(bytes(12) + zlib.compress(np.concatenate([*doc_ids, *counts]).astype("<i8").tobytes()))
+            yield pa.RecordBatch.from_pydict({"file": [path], "first": [int(doc_ids[0][0])], "nth": [nth], "ids": [total]})
+
+    return ordered.mapInArrow(write, "file string, first long, nth long, ids long").checkpoint()
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
@@ -164,7 +205,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before it, over all files.
     """
     # One row per file in this window, however many documents there are.
-    before = F.sum("ids").over(Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1))
+    before = F.sum("ids").over(Window.orderBy("first", "nth").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.select("file", F.coalesce(before, F.lit(0)).alias("before"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
