@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.text import strip
 from touchledger.plans.attribution import job_touches
+from touchledger.sources.sinks import ensure_checkpoint_dir
 
 _KINDS = ("unit", "customer", "visit")
 _PLAN = ("hours", "parts", "age")
@@ -42,7 +43,10 @@ def predict_values(examples: DataFrame, since: str) -> DataFrame:
     """Jobs completed from ``since`` on with their revenue and what the earlier jobs let expect.
 
     Without an earlier job of known revenue nothing is expected (NULL).
+    Learning reads the examples several times, so they are stored first.
     """
+    ensure_checkpoint_dir(examples.sparkSession)
+    examples = examples.checkpoint()
     known = examples.where((F.col("completion_date") < since) & F.col("revenue").isNotNull())
     new = examples.where(F.col("completion_date") >= since)
     if known.isEmpty():
