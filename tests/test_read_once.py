@@ -24,6 +24,17 @@ def counted(spark):
     return F.udf(mark, "long"), seen
 
 
+def test_lead_model_reads_its_examples_once(spark, counted):
+    mark, seen = counted
+    rows = spark.range(60).select(
+        F.date_add(F.lit(DAY), F.col("id").cast("int")).alias("call_date"), F.lit("10:00:00").alias("call_time"), F.lit("1").alias("customer_phone"),
+        F.lit("2").alias("tracking_number"), (mark("id") % 2).cast("int").alias("label"), *(F.col("id").alias(c) for c in lead_scoring.HISTORY),
+        (F.col("id") % 3).cast("int").alias("weekend"),
+    )
+    assert lead_scoring.score_leads(rows, SINCE).count() == 29
+    assert seen.value == 60
+
+
 def test_job_value_model_reads_its_examples_once(spark, counted):
     mark, seen = counted
     rows = spark.range(60).select(
