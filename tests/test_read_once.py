@@ -44,3 +44,18 @@ def test_job_value_model_reads_its_examples_once(spark, counted):
     )
     assert job_value.predict_values(rows, SINCE).count() == 29
     assert seen.value == 60
+
+
+def test_paths_read_the_touches_once(spark, counted):
+    mark, seen = counted
+    touches = spark.createDataFrame([(1, 1, 2, "A"), (1, 2, 2, "B"), (2, 1, 1, None)], "job_id long, n long, touches long, touch_placement string")
+    touches = touches.withColumn("position", mark("n"))
+    jobs = spark.createDataFrame([("9", "j@x.example", DAY)], "customer_phone string, customer_email string, completion_date date")
+    touch = "media string, customer_phone string, customer_email string, utm_term string, gclid string, placement string"
+    lone = ("Paid Search", "5", None, None, None, "C", "10:00:00", DAY - timedelta(3))
+    calls = spark.createDataFrame([lone], f"{touch}, call_time string, call_date date")
+    forms = spark.createDataFrame([lone], f"{touch}, time string, date date")
+    found = {tuple(r) for r in channel_models.path_transitions(touches, jobs, calls, forms).collect()}
+    start, booked, nothing = channel_models.START, channel_models.CONVERSION, channel_models.NULL
+    assert found == {(start, "A", 1), ("A", "B", 1), ("B", booked, 1), (start, "(none)", 1), ("(none)", booked, 1), (start, "C", 2), ("C", nothing, 2)}
+    assert seen.value == 3

@@ -62,6 +62,10 @@ def shapley_channel_attribution(touches: DataFrame) -> DataFrame:
     )
 
 
+def _step(before: F.Column, after: F.Column) -> F.Column:
+    return F.struct(before.alias("from_state"), after.alias("to_state"))
+
+
 def path_transitions(
     touches: DataFrame,
     jobs: DataFrame,
@@ -72,14 +76,10 @@ def path_transitions(
     """``(from_state, to_state, transitions)`` over job paths and unconverted single touches."""
     w = Window.partitionBy("job_id").orderBy("position")
     steps = touches.select("job_id", "position", "touches", _placement().alias("state"))
-    job_steps = steps.select(
-        F.when(F.col("position") == 1, F.lit(START)).otherwise(F.lag("state").over(w)).alias("from_state"),
-        F.col("state").alias("to_state"),
-    ).unionByName(
-        steps.where(F.col("position") == F.col("touches")).select(
-            F.col("state").alias("from_state"), F.lit(CONVERSION).alias("to_state")
-        )
-    )
+    before = F.when(F.col("position") == 1, F.lit(START)).otherwise(F.lag("state").over(w))
+    last = F.when(F.col("position") == F.col("touches"), _step(F.col("state"), F.lit(CONVERSION)))
+    taken = steps.select(before.alias("before"), "state", last.alias("last"))
+    job_steps = taken.select(F.explode(F.array_compact(F.array(_step(F.col("before"), F.col("state")), F.col("last")))).alias("step"))
     calls = paid_calls(calls_clean)
     forms = paid_forms(forms_clean)
     lone_calls = touches_with_fact(
@@ -87,10 +87,8 @@ def path_transitions(
     )
     lone_forms = _flag_form_matches(jobs, forms, days, "left_anti")
     lone = lone_calls.select(_placement().alias("state")).unionByName(lone_forms.select(_placement().alias("state")))
-    lone_steps = lone.select(F.lit(START).alias("from_state"), F.col("state").alias("to_state")).unionByName(
-        lone.select(F.col("state").alias("from_state"), F.lit(NULL).alias("to_state"))
-    )
-    return job_steps.unionByName(lone_steps).groupBy("from_state", "to_state").agg(
+    lone_steps = lone.select(F.explode(F.array(_step(F.lit(START), F.col("state")), _step(F.col("state"), F.lit(NULL)))).alias("step"))
+    return job_steps.unionByName(lone_steps).select("step.*").groupBy("from_state", "to_state").agg(
         F.count(F.lit(1)).alias("transitions")
     )
 
