@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import date, datetime, timezone
 
@@ -93,3 +94,26 @@ def test_job_exports_of_one_day_merge_whole(spark, scratch_dir):
     for _ in range(2):
         got = {r.job_id: int(r.jobs_total_revenue) for r in runs.current_jobs(spark, exports, units, out).collect()}
         assert got == {1: 11, 2: 20, 3: 30}
+
+
+def test_state_is_split_by_cores_and_kept_for_later_runs(spark, scratch_dir):
+    calls, out = f"{scratch_dir}/calls", f"{scratch_dir}/out"
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    try:
+        _land(spark, calls, "raw_calls", FIRST)
+        runs.call_volume_hourly(spark, calls, out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    _land(spark, calls, "raw_calls", SECOND)
+    assert runs.call_volume_hourly(spark, calls, out).agg({"calls": "sum"}).first()[0] == len(FIRST + SECOND)
+    assert len([d for d in os.listdir(f"{out}/checkpoint/state/0") if d.isdigit()]) == cores
+
+
+def test_one_landed_file_is_cleaned_by_several_tasks(spark, scratch_dir, mapping):
+    _land(spark, f"{scratch_dir}/calls", "raw_calls", [_call(20, 1 + i % 20, str(i)) for i in range(100)])
+    clean, _ = runs.clean_calls(spark, f"{scratch_dir}/calls", mapping, f"{scratch_dir}/out")
+    assert clean.count() == 100
+    assert len(clean.inputFiles()) > 1

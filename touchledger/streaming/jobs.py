@@ -102,7 +102,7 @@ def call_volume_updates(raw_calls: DataFrame) -> DataFrame:
 
 def start_call_volume_hourly(raw_calls: DataFrame, updates_sink: str, checkpoint: str) -> StreamingQuery:
     writer = call_volume_updates(raw_calls).writeStream.outputMode("update").foreachBatch(batch_writer(updates_sink))
-    return run_until_caught_up(raw_calls.sparkSession, writer, checkpoint)
+    return run_until_caught_up(raw_calls.sparkSession, writer, checkpoint, keeps_state=True)
 
 
 def paid_search_calls(raw_calls: DataFrame, call_mapping: DataFrame) -> DataFrame:
@@ -272,7 +272,8 @@ def start_call_job_matches(
     days: int = DEFAULT_DAYS,
 ) -> StreamingQuery:
     pairs = call_job_pairs(raw_jobs, business_units, raw_calls, call_mapping, days)
-    return run_until_caught_up(pairs.sparkSession, pairs.writeStream.outputMode("append").foreachBatch(batch_writer(sink)), checkpoint)
+    writer = pairs.writeStream.outputMode("append").foreachBatch(batch_writer(sink))
+    return run_until_caught_up(pairs.sparkSession, writer, checkpoint, keeps_state=True)
 
 
 __all__ = [

@@ -16,7 +16,7 @@ from touchledger.plans.cleaning import CALLS_CLEAN_COLUMNS, FORMS_CLEAN_COLUMNS
 from touchledger.plans.customer_history import history
 from touchledger.sources.keyed import KeyedTable
 from touchledger.streaming import jobs
-from touchledger.streaming.sinks import BATCH_COLUMN, latest_per_key, read_batches, read_landed
+from touchledger.streaming.sinks import BATCH_COLUMN, latest_per_key, read_batches, read_landed, spread
 
 
 def _cleaned(spark: SparkSession, sink: str, columns) -> DataFrame:
@@ -90,6 +90,6 @@ def call_job_matches(
 ) -> DataFrame:
     """Run the call and job matching stream; return every pair emitted so far."""
     raw_jobs = read_landed(spark, landed_jobs, "raw_jobs", max_files_per_trigger)
-    raw_calls = read_landed(spark, landed_calls, "raw_calls", max_files_per_trigger)
+    raw_calls = spread(read_landed(spark, landed_calls, "raw_calls", max_files_per_trigger))
     jobs.start_call_job_matches(raw_jobs, business_units, raw_calls, call_mapping, f"{out}/pairs", f"{out}/checkpoint")
     return read_batches(spark, f"{out}/pairs").drop(BATCH_COLUMN)
