@@ -27,7 +27,7 @@ def clean_calls(
     spark: SparkSession, landed_calls: str, call_mapping: DataFrame, out: str, max_files_per_trigger: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Run the call cleaning stream; return the cleaned calls and the quarantined raw rows."""
-    raw = read_landed(spark, landed_calls, "raw_calls", max_files_per_trigger)
+    raw = spread(read_landed(spark, landed_calls, "raw_calls", max_files_per_trigger))
     jobs.start_clean_calls(raw, call_mapping, f"{out}/calls_clean", f"{out}/quarantine", f"{out}/checkpoint")
     return _cleaned(spark, f"{out}/calls_clean", CALLS_CLEAN_COLUMNS), read_batches(spark, f"{out}/quarantine").drop(BATCH_COLUMN)
 
@@ -36,7 +36,7 @@ def clean_forms(
     spark: SparkSession, landed_forms: str, form_mapping: DataFrame, out: str, max_files_per_trigger: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Run the web form cleaning stream; return the cleaned forms and the quarantined raw rows."""
-    raw = read_landed(spark, landed_forms, "raw_forms", max_files_per_trigger)
+    raw = spread(read_landed(spark, landed_forms, "raw_forms", max_files_per_trigger))
     jobs.start_clean_forms(raw, form_mapping, f"{out}/forms_clean", f"{out}/quarantine", f"{out}/checkpoint")
     return _cleaned(spark, f"{out}/forms_clean", FORMS_CLEAN_COLUMNS), read_batches(spark, f"{out}/quarantine").drop(BATCH_COLUMN)
 
