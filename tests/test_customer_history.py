@@ -105,3 +105,19 @@ def test_a_merge_that_stopped_is_finished_when_run_again(spark, scratch_dir, mon
     table._stage(rows((1, 5), (2, 1), (3, 3)), newest, 1)
     table.merge(rows(), lambda r: pytest.fail("merged anew"), 1)
     assert sorted(map(tuple, table.read().collect())) == [(1, 5), (2, 2), (3, 3)]
+
+
+def test_a_merge_reads_the_export_once(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def mark(text):
+        seen.add(1)
+        return text
+
+    day = datetime(2024, 1, 5, tzinfo=timezone.utc)
+    names = ("customer_phone_string", "customer_email_string", "customer_address", "customer_zip")
+    raw = spark.createDataFrame([(i, i, day) for i in range(3)], "customer_id long, job_id long, ingested_at timestamp")
+    raw = raw.withColumns({n: F.udf(mark)(F.col("job_id").cast("string")) if n == names[0] else F.lit("x") for n in names})
+    table = KeyedTable(spark, f"{scratch_dir}/customers", ["customer_id"], 2)
+    merge_export(table, raw, 0)
+    assert history(table.read()).count() == seen.value == 3

@@ -42,12 +42,23 @@ def exported_details(raw_jobs: DataFrame) -> DataFrame:
     return rows.groupBy(*_KEYS).agg(*(F.max(F.when(F.col(d).isNotNull(), by_row)).alias(f"last_{d}") for d in DETAILS))
 
 
+def merged_details(exported: DataFrame) -> DataFrame:
+    """Rows of :func:`exported_details`, repeated ones merged, with their month and what each told.
+
+    They are dealt out by customer and month, which is how :func:`versions` needs them.
+    """
+    placed = exported.withColumn("month", F.date_trunc("month", "ingested_at")).repartition("customer_id", "month")
+    seen = placed.groupBy(*_KEYS, "month").agg(*(F.max(f"last_{d}").alias(f"last_{d}") for d in DETAILS))
+    return seen.select("*", *(F.col(f"last_{d}")[d].alias(f"told_{d}") for d in DETAILS))
+
+
 def with_versions(exported: DataFrame) -> DataFrame:
     """Rows of :func:`exported_details`, repeated ones merged, with the version that starts there or NULL."""
-    seen = exported.groupBy(*_KEYS).agg(*(F.max(f"last_{d}").alias(f"last_{d}") for d in DETAILS))
-    told = [F.col(f"last_{d}")[d].alias(f"told_{d}") for d in DETAILS]
-    seen = seen.select("*", F.date_trunc("month", "ingested_at").alias("month"), *told)
+    return versions(merged_details(exported))
+
 
+def versions(seen: DataFrame) -> DataFrame:
+    """Rows of :func:`merged_details` with the version that starts there or NULL."""
     # One row per customer and month from here, so a customer's window stays short.
     earlier = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     ends = seen.groupBy("customer_id", "month").agg(
@@ -98,8 +109,21 @@ def history(table: DataFrame) -> DataFrame:
 
 
 def merge_export(table: KeyedTable, raw_jobs: DataFrame, merge_id: int) -> None:
-    """Bring the stored history up to date with one export, early, late or repeated."""
-    table.merge(exported_details(raw_jobs), with_versions, merge_id)
+    """Bring the stored history up to date with one export, early, late or repeated.
+
+    Numbering reads the merged rows several times; they are kept meanwhile, so they are shuffled once.
+    """
+    kept = []
+
+    def numbered(exported: DataFrame) -> DataFrame:
+        kept.append(merged_details(exported).persist())
+        return versions(kept[-1])
+
+    try:
+        table.merge(exported_details(raw_jobs), numbered, merge_id)
+    finally:
+        for rows in kept:
+            rows.unpersist()
 
 
 def details_on(table: DataFrame, facts: DataFrame, moment: str) -> DataFrame:
