@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import pytest
 
 from touchledger.sources.schemas import SCHEMAS
-from touchledger.streaming import jobs, runs
+from touchledger.streaming import jobs, runs, sinks
 
 
 def _land(spark, folder, table, rows):
@@ -112,8 +112,10 @@ def test_state_is_split_by_cores_and_kept_for_later_runs(spark, scratch_dir):
     assert len([d for d in os.listdir(f"{out}/checkpoint/state/0") if d.isdigit()]) == cores
 
 
-def test_one_landed_file_is_cleaned_by_several_tasks(spark, scratch_dir, mapping):
+def test_rows_of_one_landed_file_are_dealt_over_all_cores(spark, scratch_dir):
     _land(spark, f"{scratch_dir}/calls", "raw_calls", [_call(20, 1 + i % 20, str(i)) for i in range(100)])
-    clean, _ = runs.clean_calls(spark, f"{scratch_dir}/calls", mapping, f"{scratch_dir}/out")
-    assert clean.count() == 100
-    assert len(clean.inputFiles()) > 1
+    parts = []
+    landed = sinks.spread(sinks.read_landed(spark, f"{scratch_dir}/calls", "raw_calls"))
+    writer = landed.writeStream.foreachBatch(lambda batch, _: parts.append(batch.rdd.getNumPartitions()))
+    sinks.run_until_caught_up(spark, writer, f"{scratch_dir}/checkpoint")
+    assert parts == [spark.sparkContext.defaultParallelism]
