@@ -303,6 +303,29 @@ def test_runs_of_blanks_equal_the_library(spark):
     assert {r.text: r.piece_ids for r in got.collect()} == {t: library.encode(t) for t in texts}
 
 
+def test_texts_are_read_only_with_the_result(spark):
+    unread = spark.range(1).select(F.raise_error(F.lit("read too early")).cast("string").alias("text"))
+    assert pieces.encode_pieces(unread, _pieces()).columns == ["text", "piece_ids"]
+
+
+def test_words_of_any_length_are_merged_best_piece_first(spark):
+    # A piece may score better than its parts, two may score the same, and "c", "é" and "😀" are no pieces themselves.
+    scored = {"▁": -9.0, "a": -8.0, "b": -8.5, "ab": -3.0, "ba": -3.0, "aba": -1.0, "▁a": -4.0, "bc": -5.0, "abbc": -2.0}
+    model = pieces.Pieces({p: (300 + i, score) for i, (p, score) in enumerate(scored.items())}, 0)
+
+    def merged(word):
+        parts = list(word)
+        while ways := [(-scored[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scored]:
+            i = min(ways)[1]
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return [i for p in parts for i in ([model.scored[p][0]] if p in scored else p.encode())]
+
+    rnd = random.Random(4)
+    words = {"▁" * rnd.randint(1, 3) + "".join(rnd.choices("ababcé😀", k=rnd.randint(0, 9) ** 2)) for _ in range(300)}
+    got = pieces.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), model).collect()
+    assert {r.word: r.ids for r in got} == {w: merged(w) for w in words}
+
+
 def test_unigram_path_has_the_highest_score(spark):
     model = pieces.Pieces({"▁": (300, -3.0), "a": (301, -2.0), "b": (302, -2.5), "ab": (303, -3.0), "ba": (304, -2.1), "▁a": (305, -4.0), "aba": (306, -6.0)}, 0, merging=False)
 

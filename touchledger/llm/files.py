@@ -13,8 +13,6 @@ from contextlib import contextmanager
 from typing import BinaryIO
 
 import pandas as pd
-import pyarrow as pa
-import pyarrow.dataset as ds
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,14 +40,6 @@ def open_file(path: str) -> BinaryIO:
     return store.open_input_file(place)
 
 
-def read_rows(folder: str, columns: list[str], key: str, value: int, schema: pa.Schema) -> pa.Table:
-    """The rows of a folder of Parquet files where ``key`` is ``value``; none if there is no such folder."""
-    store, place = fs.FileSystem.from_uri(folder)
-    if store.get_file_info(place).type == fs.FileType.NotFound:
-        return schema.empty_table()
-    return ds.dataset(place, filesystem=store, format="parquet").to_table(columns=columns, filter=ds.field(key) == value)
-
-
 def each_file(files: DataFrame, read: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """Run ``read`` over the rows of ``files``, one row per file, spread over as many tasks as there are files."""
     return files.repartition(max(1, files.count())).mapInPandas(read, schema)

@@ -1,20 +1,19 @@
-"""SentencePiece encoding and decoding over a relational lattice.
-
-Texts are cut into words before each run of blanks, which no piece crosses.
-Each distinct word is encoded once: its substrings up to the longest piece are
-joined with the table of pieces, which gives the word's lattice, and a fold
-over the lattice picks the path.  A unigram model's path is the one with the
-highest total score (Viterbi).  A merging (BPE) model's path is found by going
-once over the edges, best score first and leftmost of equals, and merging each
-that covers two neighbouring parts.  One pass is enough because a model learns
-a piece after its parts; the few words with a piece for which that doesn't hold
-are merged with a queue instead.  The set of places where a word is still cut
-is kept as the bits of one number.
-
-Texts stay where they are.  The encoded words that a run of texts needs are
-written to shared storage, and the task that encodes the run reads just these,
-so neither the texts nor a whole vocabulary is ever sent around.  Characters
-without a piece become their UTF-8 bytes.
+"""SentencePiece encoding and decoding of whole texts.
+
+Texts are cut into words before each run of blanks, which no piece crosses,
+and each task encodes the distinct words of its texts.  A merging (BPE) model
+starts from a word's characters and keeps merging the two neighbours that make
+the piece with the best score, the leftmost of equals.  Many words are merged
+side by side: each numpy operation takes every word of one length one merge
+further.  Texts stay where they are, and a task holds the words of a few
+million characters at a time.
+
+A unigram model's encoding is the path with the highest total score (Viterbi)
+through a word's lattice, which is made by joining the word's substrings with
+the table of pieces.  The set of places where a word is cut is kept as the bits
+of one number.
+
+Characters without a piece become their UTF-8 bytes.
 """
 
 from __future__ import annotations
@@ -23,27 +22,24 @@ import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.files import new_folder, read_rows
+from touchledger.llm.known import KnownWords
 
 BLANK = "▁"
 
-# Characters of text whose words are held at one time, and the longest word that the lattice takes: its cuts must fit 62 bits.
-RUN_CHARS, LATTICE_CHARS = 16_000_000, 60
+# Characters of text whose words are held at one time, and words whose ids a task remembers.
+RUN_CHARS, REMEMBERED = 2_000_000, 500_000
 
-# Characters of text for each partition of its distinct words.
-WORD_PART_CHARS = 2_000_000
-
-_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+# The longest word that a unigram model's lattice takes (its cuts must fit 62 bits), and the longest that is merged side by side with others.
+LATTICE_CHARS, ROW_CHARS = 60, 60
 
 _WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 
@@ -68,21 +64,6 @@ class Pieces:
             raise ValueError("a piece joins words across a blank, so texts can't be cut into words")
         return cls(scored, model.piece_to_id("<0x00>"), merging)
 
-    @cached_property
-    def unordered(self) -> list[str]:
-        """Pieces that one pass over their own edges, best score first, doesn't make whole."""
-        return [p for p in self.scored if len(p) > 1 and not self._made_in_order(p)]
-
-    def _made_in_order(self, piece: str) -> bool:
-        size = len(piece)
-        spans = ((b, e) for b in range(size) for e in range(b + 2, size + 1) if piece[b:e] in self.scored)
-        cuts = set(range(size + 1))
-        for b, e in sorted(spans, key=lambda x: (-self.scored[piece[x[0]:x[1]]][1], x)):
-            inner = cuts.intersection(range(b + 1, e))
-            if b in cuts and e in cuts and len(inner) == 1:
-                cuts -= inner
-        return len(cuts) == 2
-
 
 def words_of(text: str | None) -> list[str]:
     """The text's words, each with the blanks before it; a blank is put before the first."""
@@ -96,16 +77,6 @@ def _byte_ids(char: Column, first_byte: int) -> Column:
     )
 
 
-def _merged(edges: Column, size: Column) -> Column:
-    """The cuts left after merging every edge that covers two neighbouring parts when its turn comes; edges come best first."""
-
-    def merge(cuts: Column, e: Column) -> Column:
-        inner = cuts.bitwiseAND(e["inner"])
-        return F.when((F.bit_count(inner) == 1) & (cuts.bitwiseAND(e["ends"]) == e["ends"]), cuts.bitwiseXOR(inner)).otherwise(cuts)
-
-    return F.aggregate(edges, F.expr("shiftleft(1L, size + 1) - 1"), merge)
-
-
 def _likeliest(edges: Column, size: Column) -> Column:
     """The cuts of the path with the highest total score.
 
@@ -127,10 +98,9 @@ def _likeliest(edges: Column, size: Column) -> Column:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word, ids`` of distinct words of up to ``LATTICE_CHARS`` characters, each starting with a blank.
-
-    For a merging model, words must not hold one of its ``unordered`` pieces.
-    """
+    """``word, ids`` of distinct words, each starting with a blank; up to ``LATTICE_CHARS`` characters for a unigram model."""
+    if pieces.merging:
+        return words.select("word").mapInArrow(lambda batches: _merged_words(batches, pieces), "word string, ids array<int>")
     spark = words.sparkSession
     longest = max(map(len, pieces.scored), default=1)
     # As many rows as the model has pieces.
@@ -144,8 +114,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         F.expr("shiftleft(1L, end) - shiftleft(1L, begin + 1)").alias("inner"),
     )
     lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges")).withColumn("size", size)
-    path = (_merged if pieces.merging else _likeliest)(F.col("edges"), F.col("size"))
-    cut = lattice.withColumn("cuts", path)
+    cut = lattice.withColumn("cuts", _likeliest(F.col("edges"), F.col("size")))
     on_path = F.filter("edges", lambda e: (F.col("cuts").bitwiseAND(e["inner"]) == 0) & (F.col("cuts").bitwiseAND(e["ends"]) == e["ends"]))
     taken = cut.select("word", "size", "cuts", F.array_sort(F.transform(on_path, lambda e: F.struct(e["begin"], e["id"]))).alias("taken"))
     starts = F.filter(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.getbit(F.col("cuts"), i) == 1)
@@ -158,8 +127,8 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     return taken.select("word", F.when(whole, F.col("taken.id")).otherwise(F.flatten(F.transform(starts, ids_at))).alias("ids"))
 
 
-def merge_long(word: str, pieces: Pieces) -> list[int]:
-    """Ids of one word of any length by the merging rule, with a queue of possible merges."""
+def merge_long(word: str, pieces: Pieces) -> list[str]:
+    """The parts of one word of any length by the merging rule, with a queue of possible merges."""
     parts, after = list(word), list(range(1, len(word) + 1))
     before = list(range(-1, len(word) - 1))
     queue: list[tuple[float, int, int, str]] = []
@@ -178,102 +147,130 @@ def merge_long(word: str, pieces: Pieces) -> list[int]:
                 before[after[i]] = i
             offer(before[i])
             offer(i)
-    return [i for p in parts if p for i in ([pieces.scored[p][0]] if p in pieces.scored else [b + pieces.first_byte for b in p.encode("utf-8", "replace")])]
+    return [p for p in parts if p]
+
+
+class Merger:
+    """Encodes words by the merging rule.
+
+    A part of a word is given by its piece's place among all pieces or, for a
+    character without a piece, by its code point counted on from there.
+    """
+
+    def __init__(self, pieces: Pieces):
+        self._pieces, self._place = pieces, {piece: i for i, piece in enumerate(pieces.scored)}
+        self._ids = np.array([*(i for i, _ in pieces.scored.values()), 0], dtype=np.int32)
+        self._of_char = np.arange(0x110000) + len(self._place)
+        for piece, i in self._place.items():
+            if len(piece) == 1:
+                self._of_char[ord(piece)] = i
+        halves = ((self._part(p[:i]), self._part(p[i:]), made) for p, made in self._place.items() for i in range(1, len(p)))
+        left, right, made = np.array([h for h in halves if min(h) >= 0], dtype=np.int64).reshape(-1, 3).T
+        self._pairs = pd.Index(left << 32 | right)
+        # The last entry, found at -1, stands for neighbours that make no piece.
+        order = np.unique([-score for _, score in pieces.scored.values()], return_inverse=True)[1]
+        self._made, self._cost = np.append(made, -1), np.append(order[made], len(order))
+
+    def _part(self, text: str) -> int:
+        return int(self._of_char[ord(text)]) if len(text) == 1 else self._place.get(text, -1)
+
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._pairs.get_indexer((left << 32 | right).ravel()).reshape(left.shape)
+
+    def _merge(self, parts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge the parts of words of one length, a row each; rows that are done and their parts."""
+        rows = np.arange(len(parts))
+        costs = self._cost[self._pair(parts[:, :-1], parts[:, 1:])]
+        while len(rows) and costs.shape[1]:
+            at = costs.argmin(axis=1)
+            going = costs[np.arange(len(rows)), at] < self._cost[-1]
+            yield rows[~going], parts[~going]
+            rows, parts, costs, at = rows[going], parts[going], costs[going], at[going]
+            each = np.arange(len(rows))
+            parts[each, at] = self._made[self._pair(parts[each, at], parts[each, at + 1])]
+            parts, costs = _without(parts, at + 1), _without(costs, at)
+            for pair in (at - 1, at):
+                inside = np.flatnonzero((pair >= 0) & (pair < costs.shape[1]))
+                place = pair[inside]
+                costs[inside, place] = self._cost[self._pair(parts[inside, place], parts[inside, place + 1])]
+        yield rows, parts
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in a row, and how many each has."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        chars = self._of_char[np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4")]
+        begins = np.cumsum(lengths) - lengths
+        done = []
+        for length in np.unique(lengths[lengths <= ROW_CHARS]):
+            own = np.flatnonzero(lengths == length)
+            done += [(own[rows], parts) for rows, parts in self._merge(chars[begins[own][:, None] + np.arange(length)])]
+        for i in np.flatnonzero(lengths > ROW_CHARS):
+            done.append((np.array([i]), np.array([[self._part(p) for p in merge_long(words[i], self._pieces)]])))
+        sizes = np.zeros(len(words), dtype=np.int64)
+        for own, parts in done:
+            sizes[own] = parts.shape[1]
+        ends = np.cumsum(sizes)
+        made = np.zeros(sizes.sum(), dtype=np.int64)
+        for own, parts in done:
+            made[(ends - sizes)[own][:, None] + np.arange(parts.shape[1])] = parts
+        return self._with_bytes(made, ends)
+
+    def _with_bytes(self, made: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, and how many belong to the words that end after ``ends`` parts."""
+        code = made - len(self._place)
+        bare = code >= 0
+        taken = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
+        ids = np.repeat(self._ids[np.minimum(made, len(self._place))], taken)
+        utf8 = code[bare].astype("<u4").tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(bare, taken)] = np.frombuffer(utf8, dtype=np.uint8).astype(np.int32) + self._pieces.first_byte
+        return ids, np.diff(np.cumsum([0, *taken])[ends], prepend=0)
+
+
+def _without(table: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """``table`` without one cell of each row."""
+    kept = np.ones(table.shape, dtype=bool)
+    kept[np.arange(len(table)), column] = False
+    return table[kept].reshape(len(table), table.shape[1] - 1)
+
+
+def _lists(ids: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.int32()))
+
+
+def _merged_words(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    merger = Merger(pieces)
+    for batch in batches:
+        ids, sizes = merger.encode(batch["word"].to_pylist())
+        yield pa.RecordBatch.from_arrays([batch["word"], _lists(ids, np.cumsum(sizes))], names=["word", "ids"])
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The rows of a task in runs of about ``RUN_CHARS`` characters of text; a run may come in several batches."""
-    held = 0
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``RUN_CHARS`` characters of text, each of at least one row."""
     for batch in batches:
-        starts = held + np.cumsum([0, *pc.fill_null(pc.utf8_length(batch["text"]), 0).to_pylist()])
-        held = starts[-1]
-        runs = starts[:-1] // RUN_CHARS
-        for run in np.unique(runs):
-            first, end = np.searchsorted(runs, [run, run + 1])
-            yield int(run), batch.slice(first, end - first)
-
-
-class _WordIds:
-    """The ids of a run's words in one array, with each word's place in it."""
-
-    def __init__(self, found: pa.Table, pieces: Pieces):
-        lists = found["ids"].combine_chunks()
-        self._ids, self._sizes = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        self._place = {word: i for i, word in enumerate(found["word"].to_pylist())}
-        self._pieces = pieces
-
-    def of(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text; words that aren't for the lattice are merged here."""
-        words = words_of(text)
-        places = np.fromiter((self._place.get(w, -1) for w in words), np.int64, len(words))
-        parts, start = [], 0
-        for end in (*np.flatnonzero(places < 0), len(words)):
-            parts.append(self._gather(places[start:end]))
-            if end < len(words):
-                parts.append(np.array(merge_long(words[end], self._pieces), np.int32))
-            start = end + 1
-        return np.concatenate(parts)
-
-    def _gather(self, places: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[places]
-        before = np.cumsum(sizes) - sizes
-        return self._ids[np.repeat(self._starts[places] - before, sizes) + np.arange(sizes.sum())]
-
-
-def _write_words(texts: DataFrame, pieces: Pieces, folder: str) -> None:
-    """Write the ids of the words of every run of ``texts``, with a folder for each partition of the texts."""
-    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    unordered = pieces.unordered
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, now, held = TaskContext.get().partitionId(), 0, set()
-        for run, batch in _runs(batches):
-            if run != now:
-                yield rows(task, now, held)
-                now, held = run, set()
-            for text in batch["text"]:
-                held.update(words_of(text.as_py()))
-        yield rows(task, now, held)
-
-    def rows(task: int, run: int, words: set[str]) -> pa.RecordBatch:
-        short = [w for w in words if len(w) <= LATTICE_CHARS and not any(p in w for p in unordered)]
-        return pa.RecordBatch.from_pydict(
-            {"part": pa.array([task] * len(short), pa.int32()), "run": pa.array([run] * len(short), pa.int32()), "word": pa.array(short, pa.string())}
-        )
-
-    # Small partitions: a word's lattice takes much more room than the word.
-    needed = texts.mapInArrow(distinct, "part int, run int, word string").repartition(max(1, -(-characters // WORD_PART_CHARS)), "word")
-    # Both uses read the same columns, so the words are shuffled once.
-    words = needed.groupBy("word").agg(F.min(F.struct("part", "run")).alias("first")).where("first is not null").select("word")
-    known = needed.join(encode_words(words, pieces), "word").select("part", "run", "word", "ids")
-    known.repartition("part").sortWithinPartitions("part", "run").write.partitionBy("part").parquet(folder)
+        held = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(), dtype=np.int64) // RUN_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(held)) + 1), len(held)]
+        for first, end in zip(cuts, cuts[1:], strict=False):
+            if end > first:
+                yield batch.slice(first, end - first)
 
 
 def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") -> DataFrame:
     """``docs`` with the ids of every whole ``text`` in ``column`` (a column of that name is replaced).
 
     A null or empty text has no ids.  All other columns pass through, and rows
-    stay where they are.  ``docs`` should come from a stored table: it is read
-    twice, and words that come in another partition the second time are
-    encoded one by one.
+    stay where they are.
     """
     if not pieces.merging:
         raise ValueError("whole texts may hold words too long for the lattice, which only merging models can encode")
     kept = docs.drop(column)
-    folder = new_folder(docs.sparkSession, "pieces")
-    _write_words(kept.select("text"), pieces, folder)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, now, known = f"{folder}/part={TaskContext.get().partitionId()}", -1, None
-        for run, batch in _runs(batches):
-            if run != now:
-                known = None  # before the next run's words are read
-                now, known = run, _WordIds(read_rows(place, ["word", "ids"], "run", run, _WORDS), pieces)
-            made = [known.of(text.as_py()) for text in batch["text"]]
-            sizes = np.cumsum([0, *map(len, made)])
-            ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *made])))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, column])
+        known = KnownWords(Merger(pieces).encode, REMEMBERED)
+        for run in _runs(batches):
+            texts = [words_of(text) for text in run["text"].to_pylist()]
+            ids, sizes = known.ids_at(known.places(list(chain.from_iterable(texts))))
+            ends = np.append(0, np.cumsum(sizes))[np.cumsum([len(words) for words in texts])]
+            yield pa.RecordBatch.from_arrays([*run.columns, _lists(ids, ends)], names=[*run.schema.names, column])
 
     return kept.mapInArrow(fill, kept.withColumn(column, F.lit(None).cast("array<int>")).schema)
 
