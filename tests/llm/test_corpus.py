@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +163,25 @@ def test_token_files_hold_the_tokenizers_ids(docs, rows, nothing):
     assert tokenfiles.tokenize_to_files(nothing, path).collect() == []
 
 
+def test_words_with_the_same_parts_are_tokenized_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, words, handed = Tokenizer.from_file(path), tokenfiles.WordTokenizer(path), []
+    monkeypatch.setattr(words, "_each", lambda texts, each=words._each: handed.extend(texts) or each(texts))
+    rnd = random.Random(5)
+    stems = ["Straße", "ÉCOLE", "they", "LL", "s", "Re", "7", "42"]
+    marks = ["", "'", ".", ",'", "''", "-", "...", "!{", "~"]
+    texts = [" ".join("".join(rnd.choice(stems) + rnd.choice(marks) for _ in range(3)) for _ in range(40)) for _ in range(200)]
+    odd = ["e\u0301a É\u0301 <|endoftext|> a<|endoftext|>b x|y µ² ½a a\u00a0b ×÷ İI ΑΣ", "", None]
+    ids, sizes = words.encode(pa.array(texts), 1)
+    assert sum(map(len, handed)) < sum(map(len, texts)) / 20
+    more, more_sizes = words.encode(pa.array(odd), 1)
+    expected = [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts + odd]
+    assert [*ids, *more] == [i for own in expected for i in own]
+    assert [*sizes, *more_sizes] == [len(own) for own in expected]
+
+
 def test_words_with_bars_and_files_of_several_sections(spark, monkeypatch):
     from tokenizers import Tokenizer
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -45,3 +46,8 @@ class KnownWords:
         sizes = self._sizes[places]
         before = np.cumsum(sizes) - sizes
         return self._ids[np.repeat(self._starts[places] - before, sizes) + np.arange(sizes.sum())], sizes
+
+    def encode(self, lists: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words of some lists in a row, and where each list's ids end."""
+        ids, sizes = self.ids_at(self.places(list(chain.from_iterable(lists))))
+        return ids, np.append(0, np.cumsum(sizes))[np.cumsum([len(words) for words in lists])]

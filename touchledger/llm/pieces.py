@@ -22,7 +22,6 @@ import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -267,9 +266,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, column: str = "piece_ids") ->
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KnownWords(Merger(pieces).encode, REMEMBERED)
         for run in _runs(batches):
-            texts = [words_of(text) for text in run["text"].to_pylist()]
-            ids, sizes = known.ids_at(known.places(list(chain.from_iterable(texts))))
-            ends = np.append(0, np.cumsum(sizes))[np.cumsum([len(words) for words in texts])]
+            ids, ends = known.encode([words_of(text) for text in run["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([*run.columns, _lists(ids, ends)], names=[*run.schema.names, column])
 
     return kept.mapInArrow(fill, kept.withColumn(column, F.lit(None).cast("array<int>")).schema)

@@ -14,10 +14,12 @@ of independently coded blocks (see :mod:`touchledger.llm.idcoder`).  A file is
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain
 from typing import BinaryIO
 
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.files import each_file, new_file, new_folder, open_file
 from touchledger.llm.idcoder import BLOCK, Tables, decode_blocks, encode_blocks
+from touchledger.llm.known import KnownWords
 from touchledger.sources.sinks import ensure_checkpoint_dir
 
 MAGIC = b"TID2"
@@ -41,6 +44,13 @@ SECTION, FILE_IDS = 4096 * BLOCK, 16_000_000
 # Bytes of text tokenized at one time, words whose ids a task remembers, and new words handed to the tokenizer as one text.
 RUN_BYTES, REMEMBERED, JOINED = 8_000_000, 500_000, 1000
 
+# A tokenizer with these rules gives a word of plain characters the ids of its parts, in lower case, one after the other.
+_IGNORES_CASE = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_TAKES_APART = {"type": "Split", "pattern": {"Regex": _SPLIT}, "behavior": "Removed", "invert": True}
+_PLAIN = re.compile("[!-{}~À-ÖØ-öø-ÿ]*")  # no bar: special tokens have one
+_PART = re.compile("\n|\t[^\n]+|'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\na-zß-öø-ÿ0-9]+")
+
 
 def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
@@ -51,15 +61,14 @@ class WordTokenizer:
 
     For tokenizers that never join text across blanks, such as those that drop
     white space before they split.  ``path`` is a ``tokenizers`` JSON file.
+    Words of a tokenizer that ignores case and takes letters, digits and marks
+    apart are put together from such parts, which are far fewer.
     """
 
     def __init__(self, path: str):
         self.path = path
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.sizes = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
+        self.parts = KnownWords(self._encode_words, REMEMBERED)
+        self.words = KnownWords(self._encode_by_parts, REMEMBERED) if self._takes_apart() else self.parts
 
     @cached_property
     def tokenizer(self):
@@ -68,6 +77,22 @@ class WordTokenizer:
 
         return Tokenizer.from_file(self.path)
 
+    def _takes_apart(self) -> bool:
+        made = json.loads(self.tokenizer.to_str())
+        first = (made["pre_tokenizer"] or {}).get("pretokenizers", [None])[0]
+        return made["normalizer"] == _IGNORES_CASE and first == _TAKES_APART and all("|" in t["content"] for t in made["added_tokens"])
+
+    def _encode_by_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in a row, and how many each has.
+
+        A line break, which has no ids, ends each word.  Words with other
+        characters than ``_PLAIN`` are one part, with a tab before them.
+        """
+        lines = [w.lower() if _PLAIN.fullmatch(w) else f"\t{w}" for w in words]
+        places = self.parts.places(_PART.findall("\n".join(["", *lines, ""])))
+        ids, sizes = self.parts.ids_at(places)
+        return ids, np.diff(np.cumsum(sizes)[places == places[0]])
+
     def _each(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(made.ids, dtype=np.int32) for made in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -99,23 +124,19 @@ class WordTokenizer:
             plain = pc.replace_substring(plain, blank, b" ")
         split = pc.split_pattern(plain, b" ")
         column = split.flatten().dictionary_encode()
-        words = column.dictionary.cast(pa.large_string()).to_pylist()
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        new = [w for w in words if w not in self.known]
-        if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            ids, sizes = self._encode_words(new)
-            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
-        place = np.array([self.known[w] for w in words])[column.indices.to_numpy()]
-        taken = self.sizes[place]
+        words = column.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids, taken = self.words.ids_at(self.words.places(words)[column.indices.to_numpy()])
         ends = np.cumsum(taken)
-        begins = (np.cumsum(self.sizes) - self.sizes)[place]
-        ids = self.ids[np.repeat(begins - (ends - taken), taken) + np.arange(ends[-1])]
         text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy()) - 1]
         return np.insert(ids, text_ends, end), np.diff(text_ends, prepend=0) + 1
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer at ``path``; tasks that run in one process share it with the words it knows."""
+    return WordTokenizer(path)
+
+
 def write_section(out: BinaryIO, ids: np.ndarray, id_bits: int) -> None:
     """Code ``ids`` in blocks of ``BLOCK``, of which the last may be shorter, after the tables they share."""
     n = -(-len(ids) // BLOCK)
@@ -174,7 +195,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
     ordered = docs.select("doc_id", "text").where("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         coded = ((own, *words.encode(texts, end)) for own, texts in _text_runs(batches))
         for nth, begun in enumerate(coded):
             bits = max(1, (max(end, words.tokenizer.get_vocab_size() - 1)).bit_length())
