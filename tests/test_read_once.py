@@ -7,7 +7,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from touchledger.operators.filters import with_column_once
 from touchledger.plans import channel_models, job_value, lead_scoring
+from touchledger.sources.sinks import replace_table
 
 DAY, SINCE = date(2024, 1, 1), "2024-02-01"
 
@@ -59,3 +61,18 @@ def test_paths_read_the_touches_once(spark, counted):
     start, booked, nothing = channel_models.START, channel_models.CONVERSION, channel_models.NULL
     assert found == {(start, "A", 1), ("A", "B", 1), ("B", booked, 1), (start, "(none)", 1), ("(none)", booked, 1), (start, "C", 2), ("C", nothing, 2)}
     assert seen.value == 3
+
+
+def test_sorted_tables_work_out_their_rows_once(spark, counted, tmp_path):
+    mark, seen = counted
+    replace_table(spark.range(60).select(mark(59 - F.col("id")).alias("n")), f"{tmp_path}/sorted", sort_by=["n"])
+    assert seen.value == 60
+    assert [r.n for r in spark.read.parquet(f"{tmp_path}/sorted").orderBy(F.input_file_name(), F.monotonically_increasing_id()).collect()] == list(range(60))
+
+
+def test_filters_do_not_repeat_a_column(spark, counted):
+    mark, seen = counted
+    rows = with_column_once(spark.range(60), "n", mark(F.when(F.col("id") > 9, F.col("id"))))
+    assert rows.where("n is not null").where("n < 40").select((F.col("n") + 1).alias("m")).count() == 30
+    assert rows.where("n is null").count() == 10
+    assert seen.value == 120
