@@ -182,6 +182,18 @@ def test_words_with_the_same_parts_are_tokenized_once(monkeypatch):
     assert [*sizes, *more_sizes] == [len(own) for own in expected]
 
 
+def test_plain_parts_of_words_go_straight_to_the_model(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, handed = tokenfiles.WordTokenizer(path), []
+    monkeypatch.setattr(words, "_each", lambda texts, each=words._each: handed.extend(texts) or each(texts))
+    text = "They're at Straße 42, ÉCOLE!"
+    ids, _ = words.encode(pa.array([text]), 1)
+    assert [*ids] == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+    assert handed == ["\n"]
+
+
 def test_words_with_bars_and_files_of_several_sections(spark, monkeypatch):
     from tokenizers import Tokenizer
 

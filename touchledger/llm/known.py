@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import chain
+from itertools import chain, compress, repeat
 
 import numpy as np
 
 
+def take_ids(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the words at ``places`` in a row, and how many each has, from those of some words in a row."""
+    taken = sizes[places]
+    shift = (np.cumsum(sizes) - sizes)[places] - (np.cumsum(taken) - taken)
+    return ids[np.repeat(shift, taken) + np.arange(taken.sum())], taken
+
+
 class KnownWords:
     """The ids of distinct words in one array, with each word's place in it.
 
@@ -28,24 +35,20 @@ class KnownWords:
         if len(self._place) > self._most:
             self._forget()
         place = self._place
-        found = np.fromiter((place.get(w, -1) for w in words), np.int64, len(words))
-        missing = np.flatnonzero(found < 0)
-        if len(missing):
-            new = list(dict.fromkeys(words[i] for i in missing))
+        found = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
+        missing = found < 0
+        if missing.any():
+            unknown = list(compress(words, missing.tolist()))
+            new = list(dict.fromkeys(unknown))
             ids, sizes = self._encode(new)
             place.update(zip(new, range(len(place), len(place) + len(new)), strict=True))
             self._ids, self._sizes = np.concatenate([self._ids, ids]), np.concatenate([self._sizes, sizes])
-            self._starts = np.cumsum(self._sizes) - self._sizes
-            found[missing] = [place[words[i]] for i in missing]
+            found[missing] = np.fromiter(map(place.__getitem__, unknown), np.int64, len(unknown))
         return found
 
     def ids_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words at ``places`` in a row, and how many each has."""
-        if not len(places):
-            return self._ids[:0], self._sizes[:0]
-        sizes = self._sizes[places]
-        before = np.cumsum(sizes) - sizes
-        return self._ids[np.repeat(self._starts[places] - before, sizes) + np.arange(sizes.sum())], sizes
+        return take_ids(self._ids, self._sizes, places)
 
     def encode(self, lists: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words of some lists in a row, and where each list's ids end."""

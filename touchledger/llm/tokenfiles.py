@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.files import each_file, new_file, new_folder, open_file
 from touchledger.llm.idcoder import BLOCK, Tables, decode_blocks, encode_blocks
-from touchledger.llm.known import KnownWords
+from touchledger.llm.known import KnownWords, take_ids
 from touchledger.sources.sinks import ensure_checkpoint_dir
 
 MAGIC = b"TID2"
@@ -48,7 +48,8 @@ RUN_BYTES, REMEMBERED, JOINED = 8_000_000, 500_000, 1000
 _IGNORES_CASE = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _TAKES_APART = {"type": "Split", "pattern": {"Regex": _SPLIT}, "behavior": "Removed", "invert": True}
-_PLAIN = re.compile("[!-{}~À-ÖØ-öø-ÿ]*")  # no bar: special tokens have one
+_AS_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+_PLAIN = "^[!-{}~À-ÖØ-öø-ÿ]*$"  # no bar: special tokens have one
 _PART = re.compile("\n|\t[^\n]+|'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\na-zß-öø-ÿ0-9]+")
 
 
@@ -67,8 +68,8 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.path = path
-        self.parts = KnownWords(self._encode_words, REMEMBERED)
-        self.words = KnownWords(self._encode_by_parts, REMEMBERED) if self._takes_apart() else self.parts
+        self.apart = self._takes_apart()
+        self.known = KnownWords(self._encode_parts if self.apart else self._encode_words, REMEMBERED)
 
     @cached_property
     def tokenizer(self):
@@ -79,20 +80,41 @@ class WordTokenizer:
 
     def _takes_apart(self) -> bool:
         made = json.loads(self.tokenizer.to_str())
-        first = (made["pre_tokenizer"] or {}).get("pretokenizers", [None])[0]
-        return made["normalizer"] == _IGNORES_CASE and first == _TAKES_APART and all("|" in t["content"] for t in made["added_tokens"])
+        steps = (made["pre_tokenizer"] or {}).get("pretokenizers")
+        return made["normalizer"] == _IGNORES_CASE and steps == [_TAKES_APART, _AS_BYTES] and all("|" in t["content"] for t in made["added_tokens"])
 
-    def _encode_by_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_by_parts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in a row, and how many each has.
 
         A line break, which has no ids, ends each word.  Words with other
         characters than ``_PLAIN`` are one part, with a tab before them.
         """
-        lines = [w.lower() if _PLAIN.fullmatch(w) else f"\t{w}" for w in words]
-        places = self.parts.places(_PART.findall("\n".join(["", *lines, ""])))
-        ids, sizes = self.parts.ids_at(places)
+        plain = pc.match_substring_regex(words, _PLAIN)
+        lines = pc.if_else(plain, pc.utf8_lower(words), pc.replace_substring_regex(words, "^", "\t", max_replacements=1))
+        places = self.known.places(_PART.findall("\n".join(["", *lines.to_numpy(zero_copy_only=False), ""])))
+        ids, sizes = self.known.ids_at(places)
         return ids, np.diff(np.cumsum(sizes)[places == places[0]])
 
+    @cached_property
+    def _byte_marks(self) -> dict[int, str]:
+        """The characters that stand for the bytes of each plain letter beyond ASCII."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        marks = ByteLevel(add_prefix_space=False, use_regex=False)
+        return {i: marks.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x100)}
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the parts in a row, and how many each has.
+
+        The tokenizer would leave a plain part as it is, so its model takes it at once.
+        """
+        model, marks = self.tokenizer.model, self._byte_marks
+        odd = [p for p in parts if p[0] in "\n\t"]
+        own = dict(zip(odd, self._each(odd), strict=True))
+        made = [own[p] if p in own else [t.id for t in model.tokenize(p if p.isascii() else p.translate(marks))] for p in parts]
+        sizes = np.fromiter(map(len, made), np.int64, len(made))
+        return np.fromiter(chain.from_iterable(made), np.int32, int(sizes.sum())), sizes
+
     def _each(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(made.ids, dtype=np.int32) for made in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -124,8 +146,11 @@ class WordTokenizer:
             plain = pc.replace_substring(plain, blank, b" ")
         split = pc.split_pattern(plain, b" ")
         column = split.flatten().dictionary_encode()
-        words = column.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, taken = self.words.ids_at(self.words.places(words)[column.indices.to_numpy()])
+        words = column.dictionary.cast(pa.large_string())
+        if self.apart:
+            ids, taken = take_ids(*self._encode_by_parts(words), column.indices.to_numpy())
+        else:
+            ids, taken = self.known.ids_at(self.known.places(words.to_numpy(zero_copy_only=False).tolist())[column.indices.to_numpy()])
         ends = np.cumsum(taken)
         text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy()) - 1]
         return np.insert(ids, text_ends, end), np.diff(text_ends, prepend=0) + 1
